@@ -38,8 +38,11 @@ def to_number(c: Column | str, dtype: str = "double") -> Column:
     ``dtype="float"`` rounds the value to the nearest 32-bit float, as a label
     stored in single precision would be.
     """
-    s = strip_ws(_col(c))
-    value = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    text = _col(c)
+    s = strip_ws(text)
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")).when(
+        s.rlike(DECIMAL_PATTERN), s.try_cast("double")
+    )
     return value.cast(dtype) if dtype != "double" else value
 
 
@@ -48,8 +51,11 @@ def to_integer(c: Column | str) -> Column:
 
     NULL for anything else, including ``3.0`` and values beyond 64 bits.
     """
-    s = strip_ws(_col(c))
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
+    text = _col(c)
+    s = strip_ws(text)
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")).when(
+        s.rlike(INTEGER_PATTERN), s.try_cast("bigint")
+    )
 
 
 def is_duration(c: Column | str) -> Column:

@@ -27,8 +27,14 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space (the full Unicode set)."""
-    return F.regexp_replace(_col(c), _EDGES, "")
+    """Remove leading and trailing white space (the full Unicode set).
+
+    The regular expression only runs when the first or last character is
+    white space, which keeps the common case to two one-character tests.
+    """
+    text = _col(c)
+    edges = F.concat(F.substring(text, 1, 1), F.substring(text, -1, 1))
+    return F.when(edges.rlike(WHITESPACE), F.regexp_replace(text, _EDGES, "")).otherwise(text)
 
 
 def tokens(c: Column | str) -> Column:

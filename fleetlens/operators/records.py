@@ -44,8 +44,8 @@ BAD_WEIGHT = "bad_weight"
 BAD_PARCEL_COUNT = "bad_parcel_count"
 
 
-def _equals_counts(fields: Column) -> Column:
-    return F.transform(fields, lambda t: F.length(t) - F.length(F.replace(t, F.lit("="), F.lit(""))))
+def _equals(t: Column) -> Column:
+    return F.length(t) - F.length(F.replace(t, F.lit("="), F.lit("")))
 
 
 def _last_value(fields: Column, key: str) -> Column:
@@ -59,9 +59,25 @@ def _last_value(fields: Column, key: str) -> Column:
     return F.try_element_at(hits, F.lit(-1)).substr(len(prefix) + 1, 1 << 30)
 
 
+def _with_first_bad(field_lists: Column) -> Column:
+    """Per record: its fields and the 1-based index of the first field without exactly one ``=``."""
+    return F.transform(
+        field_lists,
+        lambda f: F.struct(
+            f.alias("f"),
+            F.array_position(F.transform(f, lambda t: _equals(t) != 1), True).alias("bad"),
+        ),
+    )
+
+
 # ---------------------------------------------------------------- route reading
 
 
+def _route_body(value: Column) -> Column:
+    n = F.length(value)
+    return F.when(n >= 4, F.substring(value, 3, n - 4)).otherwise(F.lit(""))
+
+
 def explode_records(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> DataFrame:
     """One row per record of each line: ``(line_id, pos, record)``.
 
@@ -69,49 +85,60 @@ def explode_records(lines: DataFrame, id_col: str = "line_id", value_col: str =
     and the rest is split on ``}}{{``; empty pieces are kept, so an empty line
     gives one empty record.
     """
-    v = F.col(value_col)
-    n = F.length(v)
-    body = F.when(n >= 4, F.substring(v, 3, n - 4)).otherwise(F.lit(""))
     return lines.select(
         F.col(id_col).alias("line_id"),
-        F.posexplode(F.split(body, RECORD_SEP, -1)).alias("pos", "record"),
+        F.posexplode(F.split(_route_body(F.col(value_col)), RECORD_SEP, -1)).alias("pos", "record"),
     )
 
 
-def read_fields(records: DataFrame, record_col: str = "record") -> DataFrame:
-    """Read each record's fields left to right (route reading).
+def route_fields(lines: DataFrame, keys: dict[str, str], id_col: str = "line_id", value_col: str = "value") -> DataFrame:
+    """Route reading of every record: ``line_id, pos, several_equals`` and one column per key.
+
+    Fields are read left to right; a field without ``=`` ends the record
+    (earlier fields count) and ``several_equals`` is true when reading reached
+    a field with two or more ``=``. Each key column holds the raw text of the
+    key's last value, NULL when the key was not read.
 
-    Adds ``fields``, the fields before the first one lacking ``=``, and
-    ``several_equals``, true when reading reached a field with two or more
-    ``=`` (such a record is rejected).
+    The whole line is parsed into an array of record structs before the
+    explode, so each line's text is split and scanned once and later filters
+    on the parsed fields cannot be pushed back into the parsing.
     """
-    fields = F.split(F.col(record_col), FIELD_SEP, -1)
-    staged = records.withColumn("_fields", fields).withColumn("_eq", _equals_counts(F.col("_fields")))
-    first_bad = F.array_position(F.transform(F.col("_eq"), lambda c: c != 1), True)
-    staged = staged.withColumn("_bad", first_bad)
-    bad_eq = F.when(F.col("_bad") > 0, F.element_at(F.col("_eq"), F.col("_bad").cast("int")))
-    kept = F.when(
-        F.col("_bad") > 0, F.slice(F.col("_fields"), F.lit(1), (F.col("_bad") - 1).cast("int"))
-    ).otherwise(F.col("_fields"))
-    return staged.select(
-        *[c for c in records.columns],
-        kept.alias("fields"),
-        F.coalesce(bad_eq >= 2, F.lit(False)).alias("several_equals"),
+    records = F.split(_route_body(F.col(value_col)), RECORD_SEP, -1)
+    staged = _with_first_bad(F.transform(records, lambda r: F.split(r, FIELD_SEP, -1)))
+    read = F.transform(
+        staged,
+        lambda s: F.struct(
+            F.when(s["bad"] > 0, F.slice(s["f"], F.lit(1), (s["bad"] - 1).cast("int")))
+            .otherwise(s["f"])
+            .alias("kept"),
+            F.coalesce(
+                (s["bad"] > 0) & (_equals(F.try_element_at(s["f"], s["bad"].cast("int"))) >= 2), F.lit(False)
+            ).alias("several_equals"),
+        ),
+    )
+    parsed = F.transform(
+        read,
+        lambda s: F.struct(
+            s["several_equals"].alias("several_equals"),
+            *[_last_value(s["kept"], k).alias(name) for name, k in keys.items()],
+        ),
+    )
+    exploded = lines.select(F.col(id_col).alias("line_id"), F.posexplode(parsed).alias("pos", "_r"))
+    return exploded.select(
+        "line_id", "pos", F.col("_r.several_equals").alias("several_equals"),
+        *[F.col(f"_r.{name}").alias(name) for name in keys],
     )
 
 
-def extract_fields(records: DataFrame, keys: dict[str, str] | None = None) -> DataFrame:
-    """Raw value text of each known key, last value winning (route reading).
+def extract_fields(lines: DataFrame, keys: dict[str, str] | None = None) -> DataFrame:
+    """Raw value text of each known key per record, last value winning (route reading).
 
     Records rejected for a field with several ``=`` give no row. A key that was
     not read is NULL; an empty value is empty text.
     """
     keys = keys or LOG_KEYS
-    read = read_fields(records).where(~F.col("several_equals"))
-    return read.select(
-        *[c for c in records.columns if c != "record"],
-        *[_last_value(F.col("fields"), k).alias(name) for name, k in keys.items()],
-    )
+    read = route_fields(lines, keys)
+    return read.where(~F.col("several_equals")).select("line_id", "pos", *keys)
 
 
 def parse_route_records(lines: DataFrame, measure: str = "weight") -> DataFrame:
@@ -130,30 +157,24 @@ def parse_route_records(lines: DataFrame, measure: str = "weight") -> DataFrame:
         text_key, value, bad = LOG_KEYS["parcel_text"], to_integer, BAD_PARCEL_COUNT
     else:
         raise ValueError(f"unknown measure {measure!r}")
-    read = read_fields(explode_records(lines))
-    fields = F.col("fields")
-    cols = read.select(
-        "line_id",
-        "pos",
-        "several_equals",
-        _last_value(fields, LOG_KEYS["route"]).alias("route"),
-        _last_value(fields, LOG_KEYS["stop_date"]).alias("stop_date"),
-        _last_value(fields, LOG_KEYS["vehicle_type"]).alias("vehicle_type"),
-        _last_value(fields, text_key).alias("_text"),
-    )
+    keys = {k: LOG_KEYS[k] for k in ("route", "stop_date", "vehicle_type")}
+    keys["_text"] = text_key
+    cols = route_fields(lines, keys)
     complete = (
         F.col("route").isNotNull()
         & F.col("stop_date").isNotNull()
         & F.col("vehicle_type").isNotNull()
         & F.col("_text").isNotNull()
     )
-    typed = cols.withColumn(measure, value(F.col("_text")))
+    typed = cols.where(F.col("several_equals") | complete).withColumn(measure, value(F.col("_text")))
     reason = (
         F.when(F.col("several_equals"), F.lit(SEVERAL_EQUALS))
         .when(F.col(measure).isNull(), F.lit(bad))
     )
-    return typed.where(F.col("several_equals") | complete).select(
-        "line_id", "pos", "route", "stop_date", "vehicle_type", measure, reason.alias("reason")
+    return typed.select(
+        "line_id", "pos", "route", "stop_date", "vehicle_type",
+        F.when(~F.col("several_equals"), F.col(measure)).alias(measure),
+        reason.alias("reason"),
     )
 
 
@@ -174,9 +195,7 @@ def route_stops(lines: DataFrame, measure: str = "weight") -> DataFrame:
 
 def route_date_keys(lines: DataFrame) -> DataFrame:
     """Per record with a route and a date: composite ID, date and its length."""
-    fields = extract_fields(
-        explode_records(lines), {"route": LOG_KEYS["route"], "stop_date": LOG_KEYS["stop_date"]}
-    )
+    fields = extract_fields(lines, {"route": LOG_KEYS["route"], "stop_date": LOG_KEYS["stop_date"]})
     return fields.where(F.col("route").isNotNull() & F.col("stop_date").isNotNull()).select(
         "line_id",
         "pos",
@@ -213,47 +232,45 @@ def parse_weight_records(
     the weight is the last such ``svoris`` value that is a decimal number,
     else 0.0. Accepted records with an empty or missing group are dropped.
     """
-    stripped = strip_ws(F.col(value_col))
-    exploded = lines.select(
-        F.col(id_col).alias("line_id"),
-        F.posexplode(F.split(stripped, RECORD_SEP, -1)).alias("pos", "record"),
-    )
-    rec = F.when(F.col("record").startswith("{{"), F.col("record").substr(3, 1 << 30)).otherwise(
-        F.col("record")
-    )
-    staged = exploded.select(
-        "line_id", "pos", F.split(rec, FIELD_SEP, -1).alias("fields")
-    ).withColumn("_eq", _equals_counts(F.col("fields")))
-    first_bad = F.array_position(F.transform(F.col("_eq"), lambda c: c != 1), True)
-    staged = staged.withColumn("_bad", first_bad)
-    bad_eq = F.when(F.col("_bad") > 0, F.element_at(F.col("_eq"), F.col("_bad").cast("int")))
-    reason = F.when(bad_eq == 0, F.lit(NO_EQUALS)).when(bad_eq >= 2, F.lit(SEVERAL_EQUALS))
-    fields = F.col("fields")
     group_prefix = LOG_KEYS["weight_group"] + "="
     weight_prefix = LOG_KEYS["weight_text"] + "="
-    groups = F.transform(
-        F.filter(fields, lambda t: t.startswith(group_prefix)),
-        lambda t: _clean_braces(t.substr(len(group_prefix) + 1, 1 << 30)),
+    records = F.split(strip_ws(F.col(value_col)), RECORD_SEP, -1)
+    field_lists = F.transform(
+        records,
+        lambda r: F.split(F.when(r.startswith("{{"), r.substr(3, 1 << 30)).otherwise(r), FIELD_SEP, -1),
     )
-    weights = F.array_compact(
-        F.transform(
-            F.filter(fields, lambda t: t.startswith(weight_prefix)),
-            lambda t: to_number(_clean_braces(t.substr(len(weight_prefix) + 1, 1 << 30))),
+    staged = _with_first_bad(field_lists)
+
+    def read(s: Column) -> Column:
+        f = s["f"]
+        bad_eq = _equals(F.try_element_at(f, s["bad"].cast("int")))
+        groups = F.transform(
+            F.filter(f, lambda t: t.startswith(group_prefix)),
+            lambda t: _clean_braces(t.substr(len(group_prefix) + 1, 1 << 30)),
         )
-    )
-    parsed = staged.select(
-        "line_id",
-        "pos",
-        F.try_element_at(groups, F.lit(-1)).alias("weight_group"),
-        F.coalesce(F.try_element_at(weights, F.lit(-1)), F.lit(0.0)).alias("weight"),
-        reason.alias("reason"),
-    )
-    keep = F.col("reason").isNotNull() | (F.col("weight_group").isNotNull() & (F.col("weight_group") != ""))
-    return parsed.where(keep).select(
+        weights = F.array_compact(
+            F.transform(
+                F.filter(f, lambda t: t.startswith(weight_prefix)),
+                lambda t: to_number(_clean_braces(t.substr(len(weight_prefix) + 1, 1 << 30))),
+            )
+        )
+        return F.struct(
+            F.when(s["bad"] > 0, F.when(bad_eq == 0, F.lit(NO_EQUALS)).otherwise(F.lit(SEVERAL_EQUALS)))
+            .alias("reason"),
+            F.try_element_at(groups, F.lit(-1)).alias("weight_group"),
+            F.coalesce(F.try_element_at(weights, F.lit(-1)), F.lit(0.0)).alias("weight"),
+        )
+
+    parsed = F.transform(staged, read)
+    exploded = lines.select(F.col(id_col).alias("line_id"), F.posexplode(parsed).alias("pos", "_r"))
+    flat = exploded.select("line_id", "pos", "_r.reason", "_r.weight_group", "_r.weight")
+    rejected_row = F.col("reason").isNotNull()
+    keep = rejected_row | (F.col("weight_group").isNotNull() & (F.col("weight_group") != ""))
+    return flat.where(keep).select(
         "line_id",
         "pos",
-        F.when(F.col("reason").isNull(), F.col("weight_group")).alias("weight_group"),
-        F.when(F.col("reason").isNull(), F.col("weight")).alias("weight"),
+        F.when(~rejected_row, F.col("weight_group")).alias("weight_group"),
+        F.when(~rejected_row, F.col("weight")).alias("weight"),
         "reason",
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.parse import duration_minutes, to_number
 from fleetlens.operators.records import parse_route_records, route_stops
 from fleetlens.operators.rollup import route_day_totals
-from fleetlens.sources.io import read_table
+from fleetlens.sources.io import read_table, spread
 
 STOP_LOG = "stop_log"
 ROUTE_SUMMARY = "route_summary"
@@ -17,7 +17,7 @@ TEXT_LINES = "text_lines"
 
 def stop_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stop log lines: only the id and the text are ever read."""
-    return read_table(spark, base_dir, STOP_LOG).select("line_id", "value")
+    return spread(read_table(spark, base_dir, STOP_LOG).select("line_id", "value"), "line_id")
 
 
 def route_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def explode_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw text of the six known keys in every readable record."""
-    return rec.extract_fields(rec.explode_records(stop_log(spark, base_dir)))
+    return rec.extract_fields(stop_log(spark, base_dir))
 
 
 def route_date_keys(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from fleetlens.sources.io import (
     read_table,
     scan_csv,
     scan_text,
+    spread,
     write_csv,
 )
 from fleetlens.sources.paths import fresh_dir, work_root
@@ -21,6 +22,7 @@ __all__ = [
     "read_table",
     "scan_csv",
     "scan_text",
+    "spread",
     "work_root",
     "write_csv",
 ]

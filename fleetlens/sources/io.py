@@ -30,6 +30,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` only when its scan yields fewer splits than cores.
+
+    A single large file written as one row group reads as one task, which
+    would leave the per-line parsing on one core. When the input already has
+    at least as many splits as the cluster has cores, as many files do, the
+    DataFrame is returned untouched and no shuffle is added.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, key)
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Text lines as ``(seq, value)``.
 
