@@ -32,12 +32,24 @@ def is_decimal(c: Column | str) -> Column:
     return strip_ws(_col(c)).rlike(DECIMAL_PATTERN)
 
 
+def _by_name(c: Column | str, builder_name: str) -> Column | None:
+    """The reading as one SQL expression when ``c`` names a column (one JVM call)."""
+    if not isinstance(c, str):
+        return None
+    from fleetlens.functions import sql
+
+    return F.expr(getattr(sql, builder_name)(sql.name(c)))
+
+
 def to_number(c: Column | str, dtype: str = "double") -> Column:
     """Decimal text to a number, NULL otherwise.
 
     ``dtype="float"`` rounds the value to the nearest 32-bit float, as a label
     stored in single precision would be.
     """
+    fast = _by_name(c, "to_number")
+    if fast is not None:
+        return fast.cast(dtype) if dtype != "double" else fast
     text = _col(c)
     s = strip_ws(text)
     value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")).when(
@@ -51,6 +63,9 @@ def to_integer(c: Column | str) -> Column:
 
     NULL for anything else, including ``3.0`` and values beyond 64 bits.
     """
+    fast = _by_name(c, "to_integer")
+    if fast is not None:
+        return fast
     text = _col(c)
     s = strip_ws(text)
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")).when(
@@ -68,6 +83,9 @@ def duration_minutes(c: Column | str) -> Column:
 
     There is no range check: ``25:75`` is 1575 and ``-1:30`` is -30.
     """
+    fast = _by_name(c, "duration_minutes")
+    if fast is not None:
+        return fast
     text = _col(c)
     hours = strip_ws(F.split_part(text, F.lit(":"), F.lit(1))).try_cast("bigint")
     minutes = strip_ws(F.split_part(text, F.lit(":"), F.lit(2))).try_cast("bigint")

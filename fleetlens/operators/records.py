@@ -22,8 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.parse import DECIMAL_PATTERN, to_integer, to_number
-from fleetlens.functions.text import strip_ws
+from fleetlens.functions import sql
 
 RECORD_SEP = r"\}\}\{\{"
 FIELD_SEP = r"\}\{"
@@ -44,29 +43,28 @@ BAD_WEIGHT = "bad_weight"
 BAD_PARCEL_COUNT = "bad_parcel_count"
 
 
-def _equals(t: Column) -> Column:
-    return F.length(t) - F.length(F.replace(t, F.lit("="), F.lit("")))
+# Record and field separators as regex classes, so no escaping is needed.
+_RECORD_SPLIT = "'[}][}][{][{]'"
+_FIELD_SPLIT = "'[}][{]'"
 
 
-def _last_value(fields: Column, key: str) -> Column:
+def _last_value_sql(fields: str, key: str) -> str:
     """Text after ``key=`` in the last field with that exact key, else NULL.
 
     Callers only pass fields holding exactly one ``=``, so a prefix match on
     ``key=`` is an exact key match.
     """
     prefix = key + "="
-    hits = F.filter(fields, lambda t: t.startswith(prefix))
-    return F.try_element_at(hits, F.lit(-1)).substr(len(prefix) + 1, 1 << 30)
-
-
-def _with_first_bad(field_lists: Column) -> Column:
-    """Per record: its fields and the 1-based index of the first field without exactly one ``=``."""
-    return F.transform(
-        field_lists,
-        lambda f: F.struct(
-            f.alias("f"),
-            F.array_position(F.transform(f, lambda t: _equals(t) != 1), True).alias("bad"),
-        ),
+    hits = "filter(%s, t -> startswith(t, %s))" % (fields, sql.text(prefix))
+    return "substr(try_element_at(%s, -1), %d)" % (hits, len(prefix) + 1)
+
+
+def _staged_sql(field_lists: str) -> str:
+    """Per record: its fields ``f`` and ``bad``, the 1-based index of the first
+    field without exactly one ``=`` (0 when there is none)."""
+    return (
+        "transform(%s, f -> named_struct('f', f, 'bad', "
+        "array_position(transform(f, t -> %s != 1), true)))" % (field_lists, sql.equals_count("t"))
     )
 
 
@@ -91,6 +89,24 @@ def explode_records(lines: DataFrame, id_col: str = "line_id", value_col: str =
     )
 
 
+def route_fields_sql(value: str, keys: dict[str, str]) -> str:
+    """SQL for the route reading of one line: an array of record structs.
+
+    Each struct holds ``several_equals`` and one field per key with the raw
+    text of the key's last value (NULL when not read).
+    """
+    body = "CASE WHEN length(%s) >= 4 THEN substring(%s, 3, length(%s) - 4) ELSE '' END" % (value, value, value)
+    field_lists = "transform(split(%s, %s, -1), r -> split(r, %s, -1))" % (body, _RECORD_SPLIT, _FIELD_SPLIT)
+    read = (
+        "transform(%s, s -> named_struct("
+        "'kept', CASE WHEN s.bad > 0 THEN slice(s.f, 1, CAST(s.bad - 1 AS INT)) ELSE s.f END, "
+        "'several_equals', coalesce(s.bad > 0 AND %s >= 2, false)))"
+        % (_staged_sql(field_lists), sql.equals_count("try_element_at(s.f, CAST(s.bad AS INT))"))
+    )
+    values = ", ".join("%s, %s" % (sql.text(col), _last_value_sql("s.kept", key)) for col, key in keys.items())
+    return "transform(%s, s -> named_struct('several_equals', s.several_equals, %s))" % (read, values)
+
+
 def route_fields(lines: DataFrame, keys: dict[str, str], id_col: str = "line_id", value_col: str = "value") -> DataFrame:
     """Route reading of every record: ``line_id, pos, several_equals`` and one column per key.
 
@@ -103,26 +119,7 @@ def route_fields(lines: DataFrame, keys: dict[str, str], id_col: str = "line_id"
     explode, so each line's text is split and scanned once and later filters
     on the parsed fields cannot be pushed back into the parsing.
     """
-    records = F.split(_route_body(F.col(value_col)), RECORD_SEP, -1)
-    staged = _with_first_bad(F.transform(records, lambda r: F.split(r, FIELD_SEP, -1)))
-    read = F.transform(
-        staged,
-        lambda s: F.struct(
-            F.when(s["bad"] > 0, F.slice(s["f"], F.lit(1), (s["bad"] - 1).cast("int")))
-            .otherwise(s["f"])
-            .alias("kept"),
-            F.coalesce(
-                (s["bad"] > 0) & (_equals(F.try_element_at(s["f"], s["bad"].cast("int"))) >= 2), F.lit(False)
-            ).alias("several_equals"),
-        ),
-    )
-    parsed = F.transform(
-        read,
-        lambda s: F.struct(
-            s["several_equals"].alias("several_equals"),
-            *[_last_value(s["kept"], k).alias(name) for name, k in keys.items()],
-        ),
-    )
+    parsed = F.expr(route_fields_sql(sql.name(value_col), keys))
     exploded = lines.select(F.col(id_col).alias("line_id"), F.posexplode(parsed).alias("pos", "_r"))
     return exploded.select(
         "line_id", "pos", F.col("_r.several_equals").alias("several_equals"),
@@ -152,9 +149,9 @@ def parse_route_records(lines: DataFrame, measure: str = "weight") -> DataFrame:
     (integer, bigint).
     """
     if measure == "weight":
-        text_key, value, bad = LOG_KEYS["weight_text"], to_number, BAD_WEIGHT
+        text_key, value, bad = LOG_KEYS["weight_text"], sql.to_number, BAD_WEIGHT
     elif measure == "parcel_count":
-        text_key, value, bad = LOG_KEYS["parcel_text"], to_integer, BAD_PARCEL_COUNT
+        text_key, value, bad = LOG_KEYS["parcel_text"], sql.to_integer, BAD_PARCEL_COUNT
     else:
         raise ValueError(f"unknown measure {measure!r}")
     keys = {k: LOG_KEYS[k] for k in ("route", "stop_date", "vehicle_type")}
@@ -166,7 +163,7 @@ def parse_route_records(lines: DataFrame, measure: str = "weight") -> DataFrame:
         & F.col("vehicle_type").isNotNull()
         & F.col("_text").isNotNull()
     )
-    typed = cols.where(F.col("several_equals") | complete).withColumn(measure, value(F.col("_text")))
+    typed = cols.where(F.col("several_equals") | complete).withColumn(measure, F.expr(value("_text")))
     reason = (
         F.when(F.col("several_equals"), F.lit(SEVERAL_EQUALS))
         .when(F.col(measure).isNull(), F.lit(bad))
@@ -215,8 +212,38 @@ def reject_report(rejects: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- weight reading
 
 
-def _clean_braces(c: Column) -> Column:
-    return F.replace(F.replace(c, F.lit("}}"), F.lit("")), F.lit("{{"), F.lit(""))
+def _clean_braces_sql(x: str) -> str:
+    return "replace(replace(%s, '}}', ''), '{{', '')" % x
+
+
+def weight_records_sql(value: str) -> str:
+    """SQL for the weight reading of one line: an array of record structs.
+
+    Each struct holds ``reason`` (NULL, ``no_equals`` or ``several_equals``),
+    ``weight_group`` (last group value, braces deleted) and ``weight`` (last
+    value that reads as a decimal number, else 0.0).
+    """
+    group_prefix = LOG_KEYS["weight_group"] + "="
+    weight_prefix = LOG_KEYS["weight_text"] + "="
+    records = "split(%s, %s, -1)" % (sql.strip_ws(value), _RECORD_SPLIT)
+    field_lists = (
+        "transform(%s, r -> split(CASE WHEN startswith(r, '{{') THEN substr(r, 3) ELSE r END, %s, -1))"
+        % (records, _FIELD_SPLIT)
+    )
+    bad_eq = sql.equals_count("try_element_at(s.f, CAST(s.bad AS INT))")
+    groups = "transform(filter(s.f, t -> startswith(t, %s)), t -> %s)" % (
+        sql.text(group_prefix), _clean_braces_sql("substr(t, %d)" % (len(group_prefix) + 1)),
+    )
+    weights = "array_compact(transform(filter(s.f, t -> startswith(t, %s)), t -> %s))" % (
+        sql.text(weight_prefix), sql.to_number(_clean_braces_sql("substr(t, %d)" % (len(weight_prefix) + 1))),
+    )
+    return (
+        "transform(%s, s -> named_struct("
+        "'reason', CASE WHEN s.bad > 0 THEN CASE WHEN %s = 0 THEN %s ELSE %s END END, "
+        "'weight_group', try_element_at(%s, -1), "
+        "'weight', coalesce(try_element_at(%s, -1), 0.0D)))"
+        % (_staged_sql(field_lists), bad_eq, sql.text(NO_EQUALS), sql.text(SEVERAL_EQUALS), groups, weights)
+    )
 
 
 def parse_weight_records(
@@ -232,36 +259,7 @@ def parse_weight_records(
     the weight is the last such ``svoris`` value that is a decimal number,
     else 0.0. Accepted records with an empty or missing group are dropped.
     """
-    group_prefix = LOG_KEYS["weight_group"] + "="
-    weight_prefix = LOG_KEYS["weight_text"] + "="
-    records = F.split(strip_ws(F.col(value_col)), RECORD_SEP, -1)
-    field_lists = F.transform(
-        records,
-        lambda r: F.split(F.when(r.startswith("{{"), r.substr(3, 1 << 30)).otherwise(r), FIELD_SEP, -1),
-    )
-    staged = _with_first_bad(field_lists)
-
-    def read(s: Column) -> Column:
-        f = s["f"]
-        bad_eq = _equals(F.try_element_at(f, s["bad"].cast("int")))
-        groups = F.transform(
-            F.filter(f, lambda t: t.startswith(group_prefix)),
-            lambda t: _clean_braces(t.substr(len(group_prefix) + 1, 1 << 30)),
-        )
-        weights = F.array_compact(
-            F.transform(
-                F.filter(f, lambda t: t.startswith(weight_prefix)),
-                lambda t: to_number(_clean_braces(t.substr(len(weight_prefix) + 1, 1 << 30))),
-            )
-        )
-        return F.struct(
-            F.when(s["bad"] > 0, F.when(bad_eq == 0, F.lit(NO_EQUALS)).otherwise(F.lit(SEVERAL_EQUALS)))
-            .alias("reason"),
-            F.try_element_at(groups, F.lit(-1)).alias("weight_group"),
-            F.coalesce(F.try_element_at(weights, F.lit(-1)), F.lit(0.0)).alias("weight"),
-        )
-
-    parsed = F.transform(staged, read)
+    parsed = F.expr(weight_records_sql(sql.name(value_col)))
     exploded = lines.select(F.col(id_col).alias("line_id"), F.posexplode(parsed).alias("pos", "_r"))
     flat = exploded.select("line_id", "pos", "_r.reason", "_r.weight_group", "_r.weight")
     rejected_row = F.col("reason").isNotNull()

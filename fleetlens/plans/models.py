@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.parse import duration_minutes, to_integer, to_number
 from fleetlens.operators import regression as reg
-from fleetlens.operators.rollup import top_k_per_group
+from fleetlens.operators.records import LOG_KEYS, route_fields
+from fleetlens.operators.rollup import ROUTE_DAY, join_route_days, top_k_per_group
+from fleetlens.plans.common import route_summary, stop_log
 from fleetlens.plans.route_days import (
     route_day_price_labels, route_day_time_training, route_day_weight_labels,
 )
@@ -90,12 +93,55 @@ def training_trace_time_vs_weight(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def route_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All three per-type fits as one table tagged by variant."""
-    parts = [_fit(spark, base_dir, v).select(F.lit(v).alias("variant"), *MODEL_COLUMNS) for v in FITS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All three per-type fits in one pass over each input, tagged by variant.
+
+    The log is parsed once with both measures. One conditional rollup gives,
+    per route-day, the weight total and first type over records with a valid
+    weight and the parcel total and first type over records with a valid
+    parcel count. One join attaches the summary's three labels, and one
+    aggregation keyed by (variant, vehicle type) fits all models. The rows
+    are the same as those of the three separate fits.
+    """
+    keys = {k: LOG_KEYS[k] for k in ("route", "stop_date", "vehicle_type")}
+    keys.update({"_w": LOG_KEYS["weight_text"], "_p": LOG_KEYS["parcel_text"]})
+    recs = route_fields(stop_log(spark, base_dir), keys)
+    complete = (
+        ~F.col("several_equals") & F.col("route").isNotNull()
+        & F.col("stop_date").isNotNull() & F.col("vehicle_type").isNotNull()
+    )
+    typed = recs.where(complete).select(
+        *ROUTE_DAY, "vehicle_type", F.struct("line_id", "pos").alias("_seq"),
+        to_number("_w").alias("_weight"), to_integer("_p").alias("_parcels"),
+    )
+    days = typed.groupBy(*ROUTE_DAY).agg(
+        F.min_by("vehicle_type", F.when(F.col("_weight").isNotNull(), F.col("_seq"))).alias("w_type"),
+        F.sum("_weight").alias("weight"),
+        F.min_by("vehicle_type", F.when(F.col("_parcels").isNotNull(), F.col("_seq"))).alias("p_type"),
+        F.sum("_parcels").alias("parcel_count"),
+    )
+    s = route_summary(spark, base_dir).select(
+        *ROUTE_DAY,
+        duration_minutes("total_time").cast("double").alias("total_minutes"),
+        to_number("total_weight", "float").cast("double").alias("total_weight"),
+        to_number("total_price", "float").cast("double").alias("total_price"),
+    )
+    s = s.where(F.col("total_minutes").isNotNull() | F.col("total_weight").isNotNull() | F.col("total_price").isNotNull())
+    joined = join_route_days(days, s)
+
+    def point(variant: str, vtype: str, x: str, y: str):
+        return F.struct(
+            F.lit(variant).alias("variant"), F.col(vtype).alias("vehicle_type"),
+            F.col(x).cast("double").alias("x"), F.col(y).alias("y"),
+        )
+
+    stacked = joined.select(
+        F.explode(F.array(
+            point("time_vs_weight", "w_type", "weight", "total_minutes"),
+            point("total_weight_vs_weight", "w_type", "weight", "total_weight"),
+            point("price_vs_parcels", "p_type", "parcel_count", "total_price"),
+        )).alias("_p")
+    ).select("_p.*").where(F.col("vehicle_type").isNotNull())
+    return reg.fit_by_group(stacked, ["variant", "vehicle_type"], "x", "y").select("variant", *MODEL_COLUMNS)
 
 
 def route_models_all(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -94,6 +94,11 @@ def test_route_models_all_stores_three_variants(spark, base):
     got = models.route_models_all(spark, base).collect()
     assert sorted({r["variant"] for r in got}) == ["price_vs_parcels", "time_vs_weight", "total_weight_vs_weight"]
     assert len(got) == 6
+    for r in got:
+        want = EXPECTED_FITS[(r["variant"], r["vehicle_type"])]
+        assert r["n"] == want[0]
+        for a, b in zip((r["slope"], r["intercept"], r["rmse"], r["r2"]), want[1:]):
+            assert math.isclose(a, b, rel_tol=2e-5, abs_tol=2e-5)
 
 
 def test_residuals_sum_to_fit_quality(spark, base):
