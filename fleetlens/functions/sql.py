@@ -57,12 +57,24 @@ def to_integer(x: str) -> str:
     return _checked_cast(x, INTEGER_PATTERN, "BIGINT")
 
 
+# A duration without any white space, the common case.
+_PLAIN_DURATION = r"\A[+-]?[0-9]+:[+-]?[0-9]+\z"
+
+
 def duration_minutes(x: str) -> str:
-    """``H:MM`` text to INT minutes, NULL when malformed."""
-    hours = "try_cast(%s AS BIGINT)" % strip_ws("split_part(%s, ':', 1)" % x)
-    minutes = "try_cast(%s AS BIGINT)" % strip_ws("split_part(%s, ':', 2)" % x)
-    return "CASE WHEN %s RLIKE %s THEN try_cast(try_add(try_multiply(%s, 60), %s) AS INT) END" % (
-        x, raw(DURATION_PATTERN), hours, minutes,
+    """``H:MM`` text to INT minutes, NULL when malformed.
+
+    Text without white space takes a short path with no stripping.
+    """
+
+    def minutes_of(part) -> str:
+        hours = "try_cast(%s AS BIGINT)" % part("split_part(%s, ':', 1)" % x)
+        mins = "try_cast(%s AS BIGINT)" % part("split_part(%s, ':', 2)" % x)
+        return "try_cast(try_add(try_multiply(%s, 60), %s) AS INT)" % (hours, mins)
+
+    return "CASE WHEN %s RLIKE %s THEN %s WHEN %s RLIKE %s THEN %s END" % (
+        x, raw(_PLAIN_DURATION), minutes_of(lambda p: p),
+        x, raw(DURATION_PATTERN), minutes_of(strip_ws),
     )
 
 

@@ -43,9 +43,10 @@ BAD_WEIGHT = "bad_weight"
 BAD_PARCEL_COUNT = "bad_parcel_count"
 
 
-# Record and field separators as regex classes, so no escaping is needed.
-_RECORD_SPLIT = "'[}][}][{][{]'"
-_FIELD_SPLIT = "'[}][{]'"
+# Record and field separators as raw regex literals; a plain literal sequence
+# lets the regex engine use its fast substring search.
+_RECORD_SPLIT = sql.raw(RECORD_SEP)
+_FIELD_SPLIT = sql.raw(FIELD_SEP)
 
 
 def _last_value_sql(fields: str, key: str) -> str:

@@ -38,8 +38,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     at least as many splits as the cluster has cores, as many files do, the
     DataFrame is returned untouched and no shuffle is added.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # Spark Connect sessions expose no RDDs; leave the input as it is.
+        return df
+    if have >= want:
         return df
     return df.repartition(want, key)
 
