@@ -108,22 +108,29 @@ def route_fields_sql(value: str, keys: dict[str, str]) -> str:
     return "transform(%s, s -> named_struct('several_equals', s.several_equals, %s))" % (read, values)
 
 
-def route_fields(lines: DataFrame, keys: dict[str, str], id_col: str = "line_id", value_col: str = "value") -> DataFrame:
+def route_fields(
+    lines: DataFrame,
+    keys: dict[str, str],
+    id_col: str = "line_id",
+    value_col: str = "value",
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Route reading of every record: ``line_id, pos, several_equals`` and one column per key.
 
     Fields are read left to right; a field without ``=`` ends the record
     (earlier fields count) and ``several_equals`` is true when reading reached
     a field with two or more ``=``. Each key column holds the raw text of the
-    key's last value, NULL when the key was not read.
+    key's last value, NULL when the key was not read. Columns named in
+    ``carry`` are passed through from the line to each of its records.
 
     The whole line is parsed into an array of record structs before the
     explode, so each line's text is split and scanned once and later filters
     on the parsed fields cannot be pushed back into the parsing.
     """
     parsed = F.expr(route_fields_sql(sql.name(value_col), keys))
-    exploded = lines.select(F.col(id_col).alias("line_id"), F.posexplode(parsed).alias("pos", "_r"))
+    exploded = lines.select(F.col(id_col).alias("line_id"), *carry, F.posexplode(parsed).alias("pos", "_r"))
     return exploded.select(
-        "line_id", "pos", F.col("_r.several_equals").alias("several_equals"),
+        "line_id", "pos", *carry, F.col("_r.several_equals").alias("several_equals"),
         *[F.col(f"_r.{name}").alias(name) for name in keys],
     )
 

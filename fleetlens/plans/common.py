@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.parse import duration_minutes, to_number
-from fleetlens.operators.records import parse_route_records, route_stops
+from fleetlens.operators.records import route_stops
 from fleetlens.operators.rollup import route_day_totals
 from fleetlens.sources.io import read_table, spread
 
@@ -74,7 +74,6 @@ def read_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
 
 
 __all__ = [
-    "parse_route_records",
     "parcel_days",
     "parcel_stops",
     "read_outcome",

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions import sql
 from fleetlens.functions.text import strip_ws
 from fleetlens.operators import records as rec
+from fleetlens.operators.records import LOG_KEYS as LOG_KEYS_ROUTE
 from fleetlens.operators.rollup import group_stats, quantiles_by_group
-from fleetlens.plans.common import read_outcome, stop_log, store_outcomes, weight_stops
+from fleetlens.plans.common import STOP_LOG, read_outcome, stop_log, store_outcomes, weight_stops
+from fleetlens.sources.io import read_table, spread
 from fleetlens.sources.paths import fresh_dir
 
 STOP_COLUMNS = ("line_id", "pos", "route", "stop_date", "vehicle_type")
@@ -113,3 +116,75 @@ def duplicate_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_rows(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` log lines by line id."""
     return rec.first_rows(stop_log(spark, base_dir), n).select("line_id", "value")
+
+
+# An ISO date: four, two and two digits.
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def _stop_log_with(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
+    return spread(read_table(spark, base_dir, STOP_LOG).select("line_id", "value", *cols), "line_id")
+
+
+def log_quality_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sending terminal: lines, blank lines and what the route reading made of their records.
+
+    ``records`` counts every record of the route reading, ``accepted`` the
+    typed stops, ``several_equals`` and ``bad_weight`` the rejects and
+    ``incomplete`` the records dropped for a missing key. A NULL source is a
+    group of its own. One pass over the log and one aggregation whose
+    partial step runs before the shuffle, so the busiest terminal costs one
+    row per map task.
+    """
+    lines = _stop_log_with(spark, base_dir, "source").withColumn(
+        "_blank", (strip_ws("value") == "").cast("int")
+    )
+    keys = {k: LOG_KEYS_ROUTE[k] for k in ("route", "stop_date", "vehicle_type", "weight_text")}
+    recs = rec.route_fields(lines, keys, carry=("source", "_blank"))
+    complete = (
+        F.col("route").isNotNull() & F.col("stop_date").isNotNull()
+        & F.col("vehicle_type").isNotNull() & F.col("weight_text").isNotNull()
+    )
+    weight = F.expr(sql.to_number("weight_text"))
+    status = (
+        F.when(F.col("several_equals"), F.lit("several_equals"))
+        .when(~complete, F.lit("incomplete"))
+        .when(weight.isNull(), F.lit("bad_weight"))
+        .otherwise(F.lit("accepted"))
+    )
+    flagged = recs.select("source", "pos", "_blank", status.alias("_status"))
+
+    def count_if(cond):
+        return F.sum(cond.cast("long")).alias
+
+    first = F.col("pos") == 0
+    return flagged.groupBy("source").agg(
+        count_if(first)("lines"),
+        count_if(first & (F.col("_blank") == 1))("blank_lines"),
+        F.count(F.lit(1)).alias("records"),
+        count_if(F.col("_status") == "accepted")("accepted"),
+        count_if(F.col("_status") == "several_equals")("several_equals"),
+        count_if(F.col("_status") == "bad_weight")("bad_weight"),
+        count_if(F.col("_status") == "incomplete")("incomplete"),
+    )
+
+
+def arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days after its stop date each typed stop record arrived.
+
+    Per lag in whole days (arrival date minus stop date; NULL when the stop
+    date is not an ISO date): records and distinct lines. This sizes how far
+    back streamed route-day totals keep changing.
+    """
+    lines = _stop_log_with(spark, base_dir, "received_at")
+    keys = {k: LOG_KEYS_ROUTE[k] for k in ("route", "stop_date", "vehicle_type", "weight_text")}
+    recs = rec.route_fields(lines, keys, carry=("received_at",))
+    stops = recs.where(
+        ~F.col("several_equals") & F.col("route").isNotNull() & F.col("stop_date").isNotNull()
+        & F.col("vehicle_type").isNotNull() & F.expr(sql.to_number("weight_text")).isNotNull()
+    )
+    stop_day = F.when(F.col("stop_date").rlike(ISO_DATE), F.col("stop_date").try_cast("date"))
+    lag = F.datediff(F.to_date("received_at"), stop_day).alias("lag_days")
+    return stops.select("line_id", lag).groupBy("lag_days").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("line_id").alias("lines")
+    )

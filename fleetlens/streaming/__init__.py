@@ -1,6 +1,7 @@
 """Structured Streaming jobs: the stop log and the notes as unbounded inputs."""
 
 from fleetlens.streaming.jobs import (
+    compact,
     latest_rows,
     lines_stream,
     run_ingest_stream,
@@ -10,6 +11,7 @@ from fleetlens.streaming.jobs import (
 )
 
 __all__ = [
+    "compact",
     "latest_rows",
     "lines_stream",
     "run_ingest_stream",

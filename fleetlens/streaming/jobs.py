@@ -96,6 +96,16 @@ def latest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> Dat
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], snapshot_dir: str) -> DataFrame:
+    """Write the current table of an update log as a plain parquet snapshot.
+
+    Readers can use the snapshot instead of folding the whole log; the log
+    itself is left as it is, so a running stream keeps appending to it.
+    """
+    latest_rows(spark, table_dir, keys).write.mode("errorifexists").parquet(snapshot_dir)
+    return spark.read.parquet(snapshot_dir)
+
+
 def run_route_day_totals_stream(
     lines: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:

@@ -99,3 +99,12 @@ def test_latest_rows_folds_replayed_batches(spark, tmp_path):
     write(spark.createDataFrame([("a", 5)], "k string, v bigint"), 1)
     got = sorted(tuple(r) for r in st.latest_rows(spark, table, ["k"]).collect())
     assert got == [("a", 5), ("b", 2)]
+
+
+def test_compact_writes_the_current_table(spark, tmp_path):
+    table, snap = str(tmp_path / "log"), str(tmp_path / "snap")
+    write = st._update_log_writer(table)
+    write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"), 0)
+    write(spark.createDataFrame([("b", 7)], "k string, v bigint"), 1)
+    got = sorted(tuple(r) for r in st.compact(spark, table, ["k"], snap).collect())
+    assert got == [("a", 1), ("b", 7)]
