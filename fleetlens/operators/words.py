@@ -62,12 +62,8 @@ def _local_heavy(min_share: float):
             counts = c if counts is None else counts.add(c, fill_value=0)
         if counts is None:
             return
-        total = int(counts.sum())
-        kept = counts[counts > min_share * total]
-        out = pd.DataFrame({"word": kept.index.astype(object), "count": kept.astype("int64").to_numpy()})
-        # The partition's size travels as a row with a NULL word.
-        out = pd.concat([out, pd.DataFrame({"word": [None], "count": [total]})], ignore_index=True)
-        yield out
+        kept = counts[counts > min_share * int(counts.sum())]
+        yield pd.DataFrame({"word": kept.index.astype(object), "count": kept.astype("int64").to_numpy()})
 
     return run
 
@@ -76,7 +72,7 @@ def heavy_hitters(word_rows: DataFrame, share: float = 0.01, error: float = 0.00
     """Words whose share of all occurrences exceeds ``share``, with approximate counts.
 
     Each partition counts its own words and keeps only those above
-    ``error / 2`` of its size, plus its size. A word above ``share`` overall is
+    ``error / 2`` of its size. A word above ``share`` overall is
     above it in some partition, so it survives; a kept word's count is short
     by less than ``error / 2`` of the total. Only these few candidates are
     shuffled. Words are returned when their estimate is at least
@@ -85,12 +81,9 @@ def heavy_hitters(word_rows: DataFrame, share: float = 0.01, error: float = 0.00
     """
     local = word_rows.select("word").mapInPandas(_local_heavy(error / 2), _CANDIDATES)
     merged = local.groupBy("word").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("word").isNull()).select(F.lit(1).alias("_k"), F.col("count").alias("_n"))
+    # The total number of occurrences, as a one-value scalar subquery (JVM-side count).
+    total = word_rows.agg(F.count(F.lit(1))).scalar()
     cut = (share + share / 2) / 2
-    return (
-        merged.where(F.col("word").isNotNull())
-        .withColumn("_k", F.lit(1))
-        .join(total, "_k")
-        .where(F.col("count") >= F.lit(cut) * F.col("_n"))
-        .select("word", F.col("count").cast("bigint").alias("count"))
+    return merged.where(F.col("count") >= F.lit(cut) * total).select(
+        "word", F.col("count").cast("bigint").alias("count")
     )

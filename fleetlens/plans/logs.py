@@ -114,8 +114,9 @@ def duplicate_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_rows(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` log lines by line id."""
-    return rec.first_rows(stop_log(spark, base_dir), n).select("line_id", "value")
+    """The first ``n`` log lines by line id (a per-split top-n; no spreading needed)."""
+    lines = read_table(spark, base_dir, STOP_LOG).select("line_id", "value")
+    return rec.first_rows(lines, n).select("line_id", "value")
 
 
 # An ISO date: four, two and two digits.
