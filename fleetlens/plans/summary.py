@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.parse import duration_minutes, is_decimal, is_duration, route_day_id as make_id, to_number
 from fleetlens.plans.common import route_summary
-from fleetlens.sources.io import write_csv
+from fleetlens.sources.io import read_csv, write_csv
 from fleetlens.sources.paths import fresh_dir
 
 SUMMARY_COLUMNS = ("route", "stop_date", "m", "total_distance", "total_weight", "total_time", "total_price")
@@ -94,13 +94,4 @@ def export_routes(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """
     out_dir = out_dir or fresh_dir(spark, "route-export")
     write_csv(export_frame(route_summary(spark, base_dir)), out_dir, header=False)
-    return (
-        spark.read.schema("total_weight string, total_price string, ID string")
-        .option("header", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(out_dir)
-    )
+    return read_csv(spark, out_dir, "total_weight string, total_price string, ID string")

@@ -4,6 +4,7 @@ from fleetlens.sources.io import (
     ROUTE_SUMMARY_HEADER,
     from_values,
     name_columns,
+    read_csv,
     read_route_summary_csv,
     read_table,
     scan_csv,
@@ -18,6 +19,7 @@ __all__ = [
     "fresh_dir",
     "from_values",
     "name_columns",
+    "read_csv",
     "read_route_summary_csv",
     "read_table",
     "scan_csv",

@@ -85,6 +85,27 @@ def read_route_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select([F.col(f"`{h}`").alias(n) for h, n in ROUTE_SUMMARY_HEADER.items()])
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = False) -> DataFrame:
+    """Read CSV written by :func:`write_csv` back exactly.
+
+    An empty field is NULL and a quoted empty field (``""``) is empty text;
+    white space, commas, quotes and line breaks inside values come back as
+    they were written.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", header)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def from_values(spark: SparkSession, values: Iterable, schema: StructType | str) -> DataFrame:
     """Distribute a small literal list as a DataFrame."""
     return spark.createDataFrame(list(values), schema)

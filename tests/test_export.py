@@ -19,6 +19,7 @@ def test_export_writes_rows_as_given(spark, tmp_path):
         (" 101", "2018-01-02", "1", "5", " 12 ", "1:00", "1,5"),
         ("marsrutas", "sustojimo data", "M", "BendrasAtstumas", "BendrasSvoris", "BendrasLaikas", "BendraKaina"),
         ("q", 'say "hi"', None, None, None, None, None),
+        ("e", "", "", "", "", "", "two\nlines"),
     ]
     base = write_tables(spark, str(tmp_path / "in"), summary=rows)
     out = str(tmp_path / "out")
@@ -26,7 +27,7 @@ def test_export_writes_rows_as_given(spark, tmp_path):
     assert got.count() == len(rows)
     written = []
     for part in sorted(glob.glob(os.path.join(out, "part-*.csv"))):
-        with open(part, newline="") as fh:
+        with open(part, newline="", encoding="utf-8") as fh:
             written.extend(csv.reader(fh))
     want = [
         [w if w is not None else "", p if p is not None else "", f"{r}_{d}" if r is not None and d is not None else ""]
@@ -36,6 +37,7 @@ def test_export_writes_rows_as_given(spark, tmp_path):
     got_rows = {tuple(r) for r in got.collect()}
     assert (" 12 ", "1,5", " 101_2018-01-02") in got_rows
     assert (None, None, 'q_say "hi"') in got_rows
+    assert ("", "two\nlines", "e_") in got_rows
 
 
 def test_export_refuses_an_existing_folder(spark, tmp_path):
