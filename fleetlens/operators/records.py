@@ -77,17 +77,31 @@ def _route_body(value: Column) -> Column:
     return F.when(n >= 4, F.substring(value, 3, n - 4)).otherwise(F.lit(""))
 
 
-def explode_records(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> DataFrame:
+def explode_records(
+    lines: DataFrame, id_col: str = "line_id", value_col: str = "value", dialect: str = "route"
+) -> DataFrame:
     """One row per record of each line: ``(line_id, pos, record)``.
 
-    The line loses its first two and last two characters, whatever they are,
-    and the rest is split on ``}}{{``; empty pieces are kept, so an empty line
-    gives one empty record.
+    Route reading: the line loses its first two and last two characters,
+    whatever they are, and the rest is split on ``}}{{``. Weight reading
+    (``dialect="weight"``): the line loses outer white space, is split on
+    ``}}{{`` and a record starting with ``{{`` loses those two characters.
+    Empty pieces are kept, so an empty line gives one empty record.
     """
-    return lines.select(
-        F.col(id_col).alias("line_id"),
-        F.posexplode(F.split(_route_body(F.col(value_col)), RECORD_SEP, -1)).alias("pos", "record"),
-    )
+    if dialect == "route":
+        body = _route_body(F.col(value_col))
+        return lines.select(
+            F.col(id_col).alias("line_id"),
+            F.posexplode(F.split(body, RECORD_SEP, -1)).alias("pos", "record"),
+        )
+    if dialect == "weight":
+        pieces = lines.select(
+            F.col(id_col).alias("line_id"),
+            F.posexplode(F.split(F.expr(sql.strip_ws(sql.name(value_col))), RECORD_SEP, -1)).alias("pos", "record"),
+        )
+        r = F.col("record")
+        return pieces.select("line_id", "pos", F.when(r.startswith("{{"), r.substr(3, 1 << 30)).otherwise(r).alias("record"))
+    raise ValueError(f"unknown dialect {dialect!r}")
 
 
 def route_fields_sql(value: str, keys: dict[str, str]) -> str:
@@ -198,6 +212,9 @@ def route_stops(lines: DataFrame, measure: str = "weight") -> DataFrame:
     return accepted(parse_route_records(lines, measure))
 
 
+route_records = route_stops
+
+
 def route_date_keys(lines: DataFrame) -> DataFrame:
     """Per record with a route and a date: composite ID, date and its length."""
     fields = extract_fields(lines, {"route": LOG_KEYS["route"], "stop_date": LOG_KEYS["stop_date"]})

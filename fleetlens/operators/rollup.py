@@ -171,3 +171,6 @@ def join_route_days(days: DataFrame, summary: DataFrame) -> DataFrame:
     a broadcast at run time only when a side turns out small.
     """
     return days.join(summary, list(ROUTE_DAY), "inner")
+
+
+join_routes = join_route_days

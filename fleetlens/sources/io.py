@@ -116,15 +116,15 @@ def name_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.toDF(*names)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Write a folder of CSV parts; fail, touching nothing, if it exists.
+def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
+    """Write a folder of CSV parts; by default fail, touching nothing, if it exists.
 
     Values are written as they are: no trimming of white space, NULL as an
     empty field, and a value holding a comma, quote or line break quoted with
     doubled quotes.
     """
     (
-        df.write.mode("errorifexists")
+        df.write.mode(mode)
         .option("header", header)
         .option("quote", '"')
         .option("escape", '"')

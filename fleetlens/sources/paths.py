@@ -8,6 +8,7 @@ already exists is ever overwritten or removed.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,12 +19,17 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a cluster job needs a folder every
-    executor can reach, and a machine-local default would silently break it.
+    A session in local mode that names none gets a new temporary folder,
+    recorded in the session so later jobs use the same one. Any other
+    session must name one: a cluster job needs a folder every executor can
+    reach, and a machine-local default would silently break it.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="fleetlens-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not root:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share"

@@ -148,3 +148,9 @@ def test_tokens_property(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r["i"]: r["w"] for r in df.select("i", tokens("t").alias("w")).collect()}
     assert all(got[i] == t.split() for i, t in enumerate(texts))
+
+
+def test_explode_records_in_the_weight_reading(spark):
+    lines = _lines(spark, ["  {{a=1}}{{b=2}}\t", ""])
+    got = sorted((r["line_id"], r["pos"], r["record"]) for r in rec.explode_records(lines, dialect="weight").collect())
+    assert got == [(0, 0, "a=1"), (0, 1, "b=2}}"), (1, 0, "")]
