@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlens.functions import duration_minutes, route_day_id, to_integer, to_number, tokens
 from fleetlens.operators import records as rec
