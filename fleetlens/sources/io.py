@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 # Route summary CSV header names and the column names used in this library.
 ROUTE_SUMMARY_HEADER = {
@@ -79,9 +79,7 @@ def read_route_summary_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Columns are matched by header name, never by position, and are all text.
     """
-    raw = spark.read.option("header", True).option("enforceSchema", False).schema(
-        StructType([StructField(h, StringType()) for h in ROUTE_SUMMARY_HEADER])
-    ).csv(path)
+    raw = scan_csv(spark, path, header=True)
     return raw.select([F.col(f"`{h}`").alias(n) for h, n in ROUTE_SUMMARY_HEADER.items()])
 
 
