@@ -34,6 +34,7 @@ def catalog() -> dict[str, Job]:
         "first_rows": logs.first_rows,
         "log_quality_by_source": logs.log_quality_by_source,
         "arrival_lag": logs.arrival_lag,
+        "late_route_days": logs.late_route_days,
         "route_day_weight_totals": route_days.route_day_weight_totals,
         "route_day_parcel_totals": route_days.route_day_parcel_totals,
         "vehicle_types_before_rollup": route_days.vehicle_types_before_rollup,

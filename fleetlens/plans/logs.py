@@ -170,22 +170,47 @@ def log_quality_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many days after its stop date each typed stop record arrived.
-
-    Per lag in whole days (arrival date minus stop date; NULL when the stop
-    date is not an ISO date): records and distinct lines. This sizes how far
-    back streamed route-day totals keep changing.
-    """
+def _typed_with_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed stop records of the route reading with their line's arrival lag in days."""
     lines = _stop_log_with(spark, base_dir, "received_at")
     keys = {k: LOG_KEYS_ROUTE[k] for k in ("route", "stop_date", "vehicle_type", "weight_text")}
     recs = rec.route_fields(lines, keys, carry=("received_at",))
+    weight = F.expr(sql.to_number("weight_text"))
     stops = recs.where(
         ~F.col("several_equals") & F.col("route").isNotNull() & F.col("stop_date").isNotNull()
-        & F.col("vehicle_type").isNotNull() & F.expr(sql.to_number("weight_text")).isNotNull()
+        & F.col("vehicle_type").isNotNull() & weight.isNotNull()
     )
     stop_day = F.when(F.col("stop_date").rlike(ISO_DATE), F.col("stop_date").try_cast("date"))
-    lag = F.datediff(F.to_date("received_at"), stop_day).alias("lag_days")
-    return stops.select("line_id", lag).groupBy("lag_days").agg(
+    return stops.select(
+        "line_id", "route", "stop_date", weight.alias("weight"),
+        F.datediff(F.to_date("received_at"), stop_day).alias("lag_days"),
+    )
+
+
+def late_route_days(spark: SparkSession, base_dir: str, days: int = 1) -> DataFrame:
+    """Route-days that received records more than ``days`` days after their stop date.
+
+    Per such route-day: the late records, the weight they added and the
+    route-day's total weight. A total published on the day after the stops
+    would have missed exactly these records. Stop dates that are not ISO
+    dates have no lag and never count as late.
+    """
+    late = F.col("lag_days") > days
+    agg = _typed_with_lag(spark, base_dir).groupBy("route", "stop_date").agg(
+        F.sum(late.cast("long")).alias("late_records"),
+        F.sum(F.when(late, F.col("weight"))).alias("late_weight"),
+        F.sum("weight").alias("weight"),
+    )
+    return agg.where(F.col("late_records") > 0)
+
+
+def arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days after its stop date each typed stop record arrived.
+
+    Per lag in whole days (arrival date minus stop date; NULL when the stop
+    date is not an ISO date): records and distinct lines. This sizes how far
+    back streamed route-day totals keep changing.
+    """
+    return _typed_with_lag(spark, base_dir).groupBy("lag_days").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("line_id").alias("lines")
     )
