@@ -7,6 +7,8 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from fleetlens.functions import duration_minutes, to_integer, to_number
 
 # Characters that matter to the rules: digits, signs, separators, letters and white space.
@@ -47,9 +49,14 @@ SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[Healt
 @given(cells)
 def test_cell_readings_follow_the_rules(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    got = df.select("i", to_number("t").alias("n"), to_integer("t").alias("k"), duration_minutes("t").alias("m")).collect()
+    # A column name takes the one-expression path, a Column the Column-API path.
+    got = df.select(
+        "i",
+        to_number("t").alias("n"), to_integer("t").alias("k"), duration_minutes("t").alias("m"),
+        to_number(F.col("t")).alias("n2"), to_integer(F.col("t")).alias("k2"), duration_minutes(F.col("t")).alias("m2"),
+    ).collect()
     for r in got:
         t = texts[r["i"]]
-        assert r["n"] == py_number(t), t
-        assert r["k"] == py_integer(t), t
-        assert r["m"] == py_minutes(t), t
+        assert r["n"] == r["n2"] == py_number(t), t
+        assert r["k"] == r["k2"] == py_integer(t), t
+        assert r["m"] == r["m2"] == py_minutes(t), t
