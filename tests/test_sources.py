@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from fleetlens.operators import records as rec
 from fleetlens.operators.rollup import route_day_totals
 from fleetlens.sources import from_values, name_columns, read_route_summary_csv, scan_csv, scan_text
@@ -54,4 +52,3 @@ def test_literal_rows_and_column_names(spark):
     df = from_values(spark, [("b",), ("a",), ("c",)], "value string")
     named = name_columns(df.selectExpr("value", "1"), ["word", "one"])
     assert sorted(tuple(r) for r in named.collect()) == [("a", 1), ("b", 1), ("c", 1)]
-    assert os.environ["TEST_DATA_DIR"]
