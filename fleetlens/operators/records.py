@@ -197,8 +197,24 @@ def parse_route_records(lines: DataFrame, measure: str = "weight") -> DataFrame:
     )
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """Accepted records of a parse, without the ``reason`` column."""
+def accepted(parsed: DataFrame, on_error: str = "reject") -> DataFrame:
+    """Accepted records of a parse, without the ``reason`` column.
+
+    ``on_error="reject"`` leaves rejected records out (they stay available
+    through :func:`rejected`); ``on_error="fail"`` makes the job fail at the
+    first rejected record, naming its line, position and reason.
+    """
+    if on_error == "fail":
+        failure = F.raise_error(
+            F.concat(
+                F.lit("rejected log record: line "), F.col("line_id").cast("string"),
+                F.lit(", record "), F.col("pos").cast("string"), F.lit(", "), F.col("reason"),
+            )
+        )
+        checked = F.when(F.col("reason").isNotNull(), failure.cast("string")).alias("_failed")
+        return parsed.select("*", checked).where(F.col("_failed").isNull()).drop("reason", "_failed")
+    if on_error != "reject":
+        raise ValueError(f"on_error must be 'reject' or 'fail', not {on_error!r}")
     return parsed.where(F.col("reason").isNull()).drop("reason")
 
 
@@ -207,9 +223,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "pos", "reason")
 
 
-def route_stops(lines: DataFrame, measure: str = "weight") -> DataFrame:
-    """Typed stop records in the route reading, rejects left out."""
-    return accepted(parse_route_records(lines, measure))
+def route_stops(lines: DataFrame, measure: str = "weight", on_error: str = "reject") -> DataFrame:
+    """Typed stop records in the route reading, rejects left out (or failing, see :func:`accepted`)."""
+    return accepted(parse_route_records(lines, measure), on_error)
 
 
 route_records = route_stops
@@ -298,9 +314,9 @@ def parse_weight_records(
     )
 
 
-def weight_records(lines: DataFrame) -> DataFrame:
+def weight_records(lines: DataFrame, on_error: str = "reject") -> DataFrame:
     """Accepted records of the weight reading: ``line_id, pos, weight_group, weight``."""
-    return accepted(parse_weight_records(lines))
+    return accepted(parse_weight_records(lines), on_error)
 
 
 def first_rows(lines: DataFrame, n: int = 20, order_cols: Sequence[str] = ("line_id",)) -> DataFrame:

@@ -153,3 +153,15 @@ def test_explode_records_in_the_weight_reading(spark):
     lines = _lines(spark, ["  {{a=1}}{{b=2}}\t", ""])
     got = sorted((r["line_id"], r["pos"], r["record"]) for r in rec.explode_records(lines, dialect="weight").collect())
     assert got == [(0, 0, "a=1"), (0, 1, "b=2}}"), (1, 0, "")]
+
+
+def test_on_error_fail_raises_at_a_rejected_record(spark):
+    import pytest as _pytest
+
+    good = _lines(spark, ["{{" + BASE + "}{svoris=1}}"])
+    assert rec.route_stops(good, "weight", on_error="fail").count() == 1
+    bad = _lines(spark, ["{{" + BASE + "}{svoris=1}}", "{{" + BASE + "}{svoris=x}}"])
+    with _pytest.raises(Exception, match="rejected log record"):
+        rec.route_stops(bad, "weight", on_error="fail").collect()
+    with _pytest.raises(Exception, match="rejected log record"):
+        rec.weight_records(_lines(spark, ["{{a}}"]), on_error="fail").collect()
