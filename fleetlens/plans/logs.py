@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import sql
 from fleetlens.functions.text import strip_ws
 from fleetlens.operators import records as rec
-from fleetlens.operators.records import LOG_KEYS as LOG_KEYS_ROUTE
+from fleetlens.operators.records import LOG_KEYS
 from fleetlens.operators.rollup import group_stats, quantiles_by_group
 from fleetlens.plans.common import STOP_LOG, read_outcome, stop_log, store_outcomes, weight_stops
 from fleetlens.sources.io import read_table, spread
@@ -140,7 +140,7 @@ def log_quality_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = _stop_log_with(spark, base_dir, "source").withColumn(
         "_blank", (strip_ws("value") == "").cast("int")
     )
-    keys = {k: LOG_KEYS_ROUTE[k] for k in ("route", "stop_date", "vehicle_type", "weight_text")}
+    keys = {k: LOG_KEYS[k] for k in ("route", "stop_date", "vehicle_type", "weight_text")}
     recs = rec.route_fields(lines, keys, carry=("source", "_blank"))
     complete = (
         F.col("route").isNotNull() & F.col("stop_date").isNotNull()
@@ -173,7 +173,7 @@ def log_quality_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
 def _typed_with_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed stop records of the route reading with their line's arrival lag in days."""
     lines = _stop_log_with(spark, base_dir, "received_at")
-    keys = {k: LOG_KEYS_ROUTE[k] for k in ("route", "stop_date", "vehicle_type", "weight_text")}
+    keys = {k: LOG_KEYS[k] for k in ("route", "stop_date", "vehicle_type", "weight_text")}
     recs = rec.route_fields(lines, keys, carry=("received_at",))
     weight = F.expr(sql.to_number("weight_text"))
     stops = recs.where(
