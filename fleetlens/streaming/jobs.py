@@ -88,22 +88,52 @@ def _run_updates(agg: DataFrame, table_dir: str, checkpoint_dir: str, available_
     return _start(writer, checkpoint_dir, available_now)
 
 
-def latest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of an update log: the newest version of every key."""
-    log = spark.read.parquet(table_dir)
+def _fold(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest version of every key, keeping its batch id."""
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    newest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"), F.max(BATCH_COL).alias(BATCH_COL)
+    )
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], BATCH_COL)
+
+
+def _with_snapshot(spark: SparkSession, table_dir: str, snapshot_dir: str | None) -> DataFrame:
+    log = spark.read.parquet(table_dir)
+    if snapshot_dir is None:
+        return log
+    snap = spark.read.parquet(snapshot_dir)
+    covered = snap.agg(F.max(BATCH_COL)).scalar()
+    newer = log.where(F.col(BATCH_COL) > covered)
+    return snap.select(*log.columns).unionByName(newer)
 
 
-def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], snapshot_dir: str) -> DataFrame:
-    """Write the current table of an update log as a plain parquet snapshot.
+def latest_rows(
+    spark: SparkSession, table_dir: str, keys: Sequence[str], snapshot_dir: str | None = None
+) -> DataFrame:
+    """The current table of an update log: the newest version of every key.
+
+    With ``snapshot_dir`` (written by :func:`compact`), only the batches
+    after the snapshot are read from the log, so reading costs the snapshot
+    plus the recent batches instead of the whole history.
+    """
+    return _fold(_with_snapshot(spark, table_dir, snapshot_dir), keys).drop(BATCH_COL)
+
+
+def compact(
+    spark: SparkSession,
+    table_dir: str,
+    keys: Sequence[str],
+    snapshot_dir: str,
+    previous_snapshot: str | None = None,
+) -> DataFrame:
+    """Write the current table of an update log as a parquet snapshot.
 
-    Readers can use the snapshot instead of folding the whole log; the log
-    itself is left as it is, so a running stream keeps appending to it.
+    The snapshot keeps each row's batch id, so :func:`latest_rows` can start
+    from it; a new snapshot can build on the previous one. The log itself is
+    left as it is, so a running stream keeps appending to it.
     """
-    latest_rows(spark, table_dir, keys).write.mode("errorifexists").parquet(snapshot_dir)
-    return spark.read.parquet(snapshot_dir)
+    _fold(_with_snapshot(spark, table_dir, previous_snapshot), keys).write.mode("errorifexists").parquet(snapshot_dir)
+    return spark.read.parquet(snapshot_dir).drop(BATCH_COL)
 
 
 def run_route_day_totals_stream(

@@ -102,9 +102,15 @@ def test_latest_rows_folds_replayed_batches(spark, tmp_path):
 
 
 def test_compact_writes_the_current_table(spark, tmp_path):
-    table, snap = str(tmp_path / "log"), str(tmp_path / "snap")
+    table, snap, snap2 = str(tmp_path / "log"), str(tmp_path / "snap"), str(tmp_path / "snap2")
     write = st._update_log_writer(table)
     write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"), 0)
     write(spark.createDataFrame([("b", 7)], "k string, v bigint"), 1)
     got = sorted(tuple(r) for r in st.compact(spark, table, ["k"], snap).collect())
     assert got == [("a", 1), ("b", 7)]
+    # Later batches: reading from the snapshot sees them, and a new snapshot builds on the old.
+    write(spark.createDataFrame([("a", 9), ("c", 3)], "k string, v bigint"), 2)
+    want = [("a", 9), ("b", 7), ("c", 3)]
+    assert sorted(tuple(r) for r in st.latest_rows(spark, table, ["k"], snap).collect()) == want
+    assert sorted(tuple(r) for r in st.compact(spark, table, ["k"], snap2, previous_snapshot=snap).collect()) == want
+    assert sorted(tuple(r) for r in st.latest_rows(spark, table, ["k"], snap2).collect()) == want
