@@ -18,6 +18,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from fleetlens.functions.text import tokens
 from fleetlens.operators.rollup import top_k
 
+# The longest array Spark can hold.
+MAX_ARRAY_LENGTH = 2147483632
+
 
 def tokenize_lines(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> DataFrame:
     """One row per word occurrence: ``line_id, pos, word``."""
@@ -41,9 +44,16 @@ def occurrence_lists(counts: DataFrame) -> DataFrame:
     """The grouped form of word count: a list with one 1 per occurrence.
 
     Built from the counts with ``array_repeat`` rather than by collecting every
-    occurrence, so no task ever gathers a frequent word's occurrences.
+    occurrence, so no task ever gathers a frequent word's occurrences. A word
+    too frequent for one Spark array (about 2^31 elements) fails the job
+    with a clear message instead of returning a cut list.
     """
-    return counts.select("word", F.array_repeat(F.lit(1).cast("bigint"), F.col("count").cast("int")).alias("ones"))
+    fits = F.col("count") <= F.lit(MAX_ARRAY_LENGTH)
+    too_long = F.raise_error(F.concat(F.lit("too many occurrences to list for word: "), F.col("word")))
+    ones = F.when(fits, F.array_repeat(F.lit(1).cast("bigint"), F.col("count").cast("int"))).otherwise(
+        too_long.cast("array<bigint>")
+    )
+    return counts.select("word", ones.alias("ones"))
 
 
 def top_words(counts: DataFrame, k: int = 20) -> DataFrame:

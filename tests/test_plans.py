@@ -71,3 +71,13 @@ def test_rollup_does_not_depend_on_partitioning(spark, data_dir):
     many = route_day_totals(rec.route_stops(lines.repartition(13, F.rand(5)), "weight")).collect()
     ok, why = same_rows(one, many)
     assert ok, why
+
+
+def test_occurrence_lists_refuse_to_cut(spark):
+    from fleetlens.operators.words import occurrence_lists
+
+    ok = spark.createDataFrame([("a", 3)], "word string, count bigint")
+    assert occurrence_lists(ok).first()["ones"] == [1, 1, 1]
+    huge = spark.createDataFrame([("a", 3_000_000_000)], "word string, count bigint")
+    with pytest.raises(Exception, match="too many occurrences"):
+        occurrence_lists(huge).collect()
