@@ -66,7 +66,8 @@ def group_stats(df: DataFrame, key: str, value: str, compat: bool = False) -> Da
     """Count, sum, mean, min and max of ``value`` per ``key`` in one aggregation.
 
     With ``compat=True`` min and max are the smaller and the larger of the
-    group's sum and count, the numbers an older job reported under those names.
+    group's sum and count, for comparison with earlier reports that published
+    those numbers under these names.
     """
     agg = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("count"),
