@@ -50,6 +50,7 @@ def catalog() -> dict[str, Job]:
         "route_day_time_training": route_days.route_day_time_training,
         "route_day_weight_labels": route_days.route_day_weight_labels,
         "route_day_price_labels": route_days.route_day_price_labels,
+        "summary_weight_drift": route_days.summary_weight_drift,
         "route_summary_typed": summary.route_summary_typed,
         "route_day_id": summary.route_day_id,
         "duration_minutes": summary.duration_minutes_job,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.parse import to_number
 from fleetlens.operators import rollup
 from fleetlens.operators.transforms import select_group
 from fleetlens.plans.common import (
@@ -101,3 +102,27 @@ def route_day_price_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route-day parcel totals joined to summary rows with a numeric price."""
     joined = rollup.join_route_days(parcel_days(spark, base_dir), summary_number(spark, base_dir, "total_price"))
     return joined.select(*DAY_COLUMNS, "parcel_count", "total_price")
+
+
+def summary_weight_drift(spark: SparkSession, base_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """Summary rows whose reported weight disagrees with the log's summed stop weight.
+
+    Each route-day of the log is paired with every summary row of the same
+    key texts whose reported weight is a number. A pair is reported when the
+    two differ by more than ``tolerance`` of the log's total (any difference
+    when that total is 0), with the difference and the ratio of reported to
+    logged weight (NULL when the logged total is 0). The test rounds both
+    sides to six decimals, so a pair right at the threshold does not flip
+    with the summation order of the logged weights.
+    """
+    reported = route_summary(spark, base_dir).select(
+        "route", "stop_date", to_number("total_weight").alias("reported_weight")
+    ).where(F.col("reported_weight").isNotNull())
+    pairs = rollup.join_route_days(weight_days(spark, base_dir), reported)
+    difference = F.col("reported_weight") - F.col("weight")
+    out = pairs.select(
+        *DAY_COLUMNS, "weight", "reported_weight",
+        difference.alias("difference"),
+        F.when(F.col("weight") != 0, F.col("reported_weight") / F.col("weight")).alias("ratio"),
+    )
+    return out.where(F.abs(F.round("difference", 6)) > F.lit(tolerance) * F.abs(F.round("weight", 6)))
