@@ -81,3 +81,26 @@ def test_occurrence_lists_refuse_to_cut(spark):
     huge = spark.createDataFrame([("a", 3_000_000_000)], "word string, count bigint")
     with pytest.raises(Exception, match="too many occurrences"):
         occurrence_lists(huge).collect()
+
+
+def test_spread_only_when_the_input_has_few_splits(spark, data_dir, tmp_path):
+    from fleetlens.sources.io import spread
+
+    one_file = spark.read.parquet(f"{data_dir}/sf0.01/stop_log.parquet").select("line_id", "value")
+    assert "REPARTITION_BY_NUM" in plan_of(spread(one_file, "line_id"))
+    wanted = spark.sparkContext.defaultParallelism
+    folder = str(tmp_path / "many")
+    one_file.repartition(wanted * 2).write.parquet(folder)
+    many = spark.read.parquet(folder)
+    assert many.rdd.getNumPartitions() >= wanted
+    assert "Exchange" not in plan_of(spread(many, "line_id"))
+
+
+def test_no_join_is_forced_to_broadcast():
+    import pathlib
+
+    import fleetlens
+
+    root = pathlib.Path(fleetlens.__file__).parent
+    sources = [p.read_text() for p in root.rglob("*.py")]
+    assert not any("F.broadcast(" in s or ".hint(" in s for s in sources)
