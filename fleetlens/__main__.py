@@ -16,7 +16,7 @@ from fleetlens.jobs import catalog
 def main(argv: list[str] | None = None) -> None:
     jobs = catalog()
     parser = argparse.ArgumentParser(prog="fleetlens", description="Run one delivery-data job.")
-    parser.add_argument("job", choices=sorted(jobs))
+    parser.add_argument("job", choices=sorted(jobs), metavar="job", help="one of: " + ", ".join(sorted(jobs)))
     parser.add_argument("base_dir", help="folder holding stop_log.parquet, route_summary.parquet, text_lines.parquet")
     parser.add_argument("out_dir", help="new folder for the job's result (parquet); must not exist")
     args = parser.parse_args(argv)
