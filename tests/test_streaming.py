@@ -114,3 +114,19 @@ def test_compact_writes_the_current_table(spark, tmp_path):
     assert sorted(tuple(r) for r in st.latest_rows(spark, table, ["k"], snap).collect()) == want
     assert sorted(tuple(r) for r in st.compact(spark, table, ["k"], snap2, previous_snapshot=snap).collect()) == want
     assert sorted(tuple(r) for r in st.latest_rows(spark, table, ["k"], snap2).collect()) == want
+
+
+def test_continuous_trigger_keeps_the_table_current(spark, data_dir, tmp_path):
+    notes = spark.read.parquet(f"{data_dir}/sf0.01/text_lines.parquet").select("line_id", "value")
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _land(notes, landing, 0, 500, 1)
+    query = st.run_word_count_stream(st.lines_stream(spark, landing, SCHEMA, 1), out, ckpt, available_now=False)
+    try:
+        query.processAllAvailable()
+        _land(notes, landing, 500, 1 << 62, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = st.latest_rows(spark, out, ["word"]).select("word", "count")
+    ok, why = same_rows(got.collect(), word_count(notes).collect())
+    assert ok, why
