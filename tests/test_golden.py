@@ -114,3 +114,22 @@ def test_first_rows_and_keys(spark, base):
     assert [r[0] for r in logs.first_rows(spark, base, 3).collect()] == [1, 2, 3]
     keys = logs.route_date_keys(spark, base).orderBy("line_id", "pos").first()
     assert (keys["id"], keys["date_length"]) == ("101_2018-01-02", 10)
+
+
+def test_ingestion_keeps_rejects_apart(spark, tmp_path):
+    from fleetlens.operators import records as rec
+    from fleetlens.plans.common import read_outcome
+
+    # Made-up log lines: one clean record, one with a bad weight, one with a field holding two '='.
+    lines = [
+        "{{marsrutas=1}{sustojimo data=d}{Masinos tipas=van}{svoris=2.5}}",
+        "{{marsrutas=1}{sustojimo data=d}{Masinos tipas=van}{svoris=2,5}}",
+        "{{marsrutas=1}{note=a=b}{sustojimo data=d}{Masinos tipas=van}{svoris=1}}",
+    ]
+    base = write_tables(spark, str(tmp_path / "in"), lines=lines)
+    out = str(tmp_path / "stops")
+    stops = logs.ingest_stops(spark, base, "weight", out)
+    assert [tuple(r) for r in stops.collect()] == [(1, 0, "1", "d", "van", 2.5)]
+    rejects = sorted(tuple(r) for r in read_outcome(spark, out, "rejected").select("line_id", "pos", "reason").collect())
+    assert rejects == [(2, 0, "bad_weight"), (3, 0, "several_equals")]
+    assert rec.SEVERAL_EQUALS == "several_equals"
