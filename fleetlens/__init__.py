@@ -7,4 +7,6 @@ over free-text notes. Everything is expressed with the DataFrame API so that
 Catalyst plans it and the work spreads over the cluster.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
