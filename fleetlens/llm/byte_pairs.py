@@ -38,7 +38,7 @@ CHUNKS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # English contractions, letters, digits and other signs inside such a run.
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+")
 # Entries of each cache, the longest text they hold, and entries of the pair-compatibility table.
-CACHED = 300_000
+CACHED = 500_000
 CACHED_LENGTH = 48
 BORDERS = 500_000
 

@@ -73,7 +73,8 @@ class RunTokenizer:
             self.known.put(part, found[part])
         whole = {run: b"".join(found[p] for p in ps) for run, ps in parts.items()}
         for run, ids in whole.items():
-            self.known.put(run, ids)
+            if run not in found:
+                self.known.put(run, ids)
         return whole
 
     def encode(self, text: str) -> np.ndarray:
