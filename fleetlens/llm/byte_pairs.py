@@ -38,12 +38,12 @@ CHUNKS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # English contractions, letters, digits and other signs inside such a run.
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+")
 # Entries of each cache, the longest text they hold, and entries of the pair-compatibility table.
-CACHED = 500_000
+CACHED = 300_000
 CACHED_LENGTH = 48
 BORDERS = 500_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files: itself, or 256 and up in order."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in plain]
@@ -76,7 +76,7 @@ class BytePairs:
 
     def __init__(self, model: str):
         spec = json.loads(model)
-        letters = _byte_letters()
+        letters = byte_letters()
         vocab = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         tokens = {i: token for token, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()}

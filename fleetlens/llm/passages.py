@@ -40,8 +40,12 @@ def band_keys(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return (least * np.array([1, 3**33, 5**25], np.uint64)).sum(axis=1).view(np.int64)
 
 
+def content_of(words: list[bytes]) -> bytes:
+    return xxhash.xxh128_digest(b" ".join(words))
+
+
 def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
-    """``(doc_id, passage, content, shingles, bands)`` of every passage; ``passage`` is its line, from 0."""
+    """``(doc_id, passage, content, bands)`` of every passage; ``passage`` is its line, from 0."""
     draw = np.random.default_rng(SEED)
     factors = draw.integers(0, 2**63, (2, BANDS * BAND_ROWS), dtype=np.uint64)
     factors[0] |= np.uint64(1)
@@ -53,16 +57,33 @@ def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
                 for line_no, line in enumerate((text.as_py() or b"").lower().split(b"\n")):
                     words = line.split()
                     if len(words) >= min_words:
-                        shingles = shingle_hashes(words, shingle_words)
-                        content = xxhash.xxh128_digest(b" ".join(words))
-                        rows.append((doc_id.as_py(), line_no, content, shingles.view(np.int32), band_keys(shingles, factors)))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
-
-    names = ["doc_id", "passage", "content", "shingles", "bands"]
-    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+                        rows.append((doc_id.as_py(), line_no, content_of(words), band_keys(shingle_hashes(words, shingle_words), factors)))
+            columns = list(zip(*rows)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "passage", "content", "bands"])
+
+    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(find, "doc_id long, passage int, content binary, shingles array<int>, bands array<long>")
+    return rows.mapInArrow(find, "doc_id long, passage int, content binary, bands array<long>")
+
+
+def shingles_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """``(node, shingles)`` for the passages listed in ``nodes(node, content, first)``, from the texts they first occur in."""
+    wanted = nodes.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("node", "content", "first.passage")).alias("wanted"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, asked in zip(*batch.columns):
+                lines = (text.as_py() or b"").lower().split(b"\n")
+                for want in asked.as_py():
+                    words = lines[want["passage"]].split() if want["passage"] < len(lines) else []
+                    if content_of(words) == want["content"]:  # rows that repeat a doc_id may differ
+                        rows.append((want["node"], shingle_hashes(words, shingle_words).view(np.int32)))
+            columns = list(zip(*rows)) or [()] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.list_(pa.int32()))], ["node", "shingles"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(wanted, "doc_id").select("text", "wanted")
+    return texts.mapInArrow(find, "node long, shingles array<int>").dropDuplicates(["node"])
 
 
 def similar(a: pa.StructArray, b: pa.StructArray, threshold: float, same: bool) -> list[tuple[int, int]]:
@@ -94,12 +115,15 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float
     place = F.struct("doc_id", "passage")
     distinct = found.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     distinct = stored(distinct.select(F.monotonically_increasing_id().alias("node"), "*"), "distinct-passages")
-    first = found.join(distinct.select("node", "content", "first"), "content").where(place == F.col("first"))
-    banded = stored(first.dropDuplicates(["node"]).select("node", "shingles", F.posexplode("bands").alias("band", "key")), "bands")
+    first = found.join(distinct.select("node", "content", "first"), "content").where(place == F.col("first")).select("node", "bands")
+    banded = stored(first.distinct().select("node", F.posexplode("bands").alias("band", "key")), "bands")
     buckets = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
     # Bands mostly find the same passages again; one bucket for each set of passages is enough.
     chosen = buckets.where("n > 1").groupBy("n", "members").agg(F.min(F.struct("band", "key")).alias("bucket")).select("bucket.*")
-    packed = stored(tiles(banded.join(chosen, ["band", "key"]), ["band", "key"], "node", ["node", "shingles"], TILE_ROWS), "tiles")
+    members = stored(banded.join(chosen, ["band", "key"]), "bucket-members")
+    candidates = distinct.join(members.select("node").distinct(), "node")
+    compared = members.join(shingles_of(docs, candidates, shingle_words), "node")
+    packed = stored(tiles(stored(compared, "bucket-shingles"), ["band", "key"], "node", ["node", "shingles"], TILE_ROWS), "tiles")
     left = packed.select("band", "key", "tile", F.col("members").alias("a"))
     right = packed.select("band", "key", F.col("tile").alias("other"), F.col("members").alias("b"))
 

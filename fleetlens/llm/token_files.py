@@ -22,6 +22,7 @@ import re
 import unicodedata
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -36,54 +37,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from fleetlens.llm.byte_pairs import CACHED, SPACE, Recent
+from fleetlens.llm.byte_pairs import CACHED, SPACE, Recent, byte_letters
 
 RUNS = re.compile(rf"[^{SPACE}]+")
 NO_ID = np.iinfo(np.int64).min
-# Documents turned into one Arrow batch when files are read back.
-READ_ROWS = 10_000
+# Token ids turned into one Arrow batch when files are read back; a longer document makes a batch of its own.
+READ_TOKENS = 1 << 20
 
 
 class RunTokenizer:
     """Encodes texts run by run between white space and remembers frequent runs.
 
-    For tokenizers that split at white space and drop it, which makes the ids
-    of a text those of its runs in order.
+    For byte-level tokenizers that write everything in lower case, split at
+    white space and drop it, which makes the ids of a text those of its runs
+    in order. Plain words need no splitting and go straight to the model.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.letters = {b: letter for letter, b in byte_letters().items()}
         self.known = Recent(CACHED)
+        self.signs = {sign: self.coded(self.tokenizer.encode(sign, add_special_tokens=False).ids) for sign in ("", ".", ",")}
 
     @staticmethod
-    def parts(run: str) -> list[str]:
-        """A word and the point or comma after it, in lower case where that cannot change the ids."""
-        plain = run[-1] in ".," and run[:-1].lower().isalpha() and unicodedata.is_normalized("NFC", run)
-        parts = [run[:-1], run[-1]] if plain else [run]
-        return [p.lower() if p.isascii() and p.isalpha() else p for p in parts]
-
-    def learn(self, runs: set[str]) -> dict[str, bytes]:
-        parts = {run: self.parts(run) for run in runs}
-        found = {p: self.known.get(p) for ps in parts.values() for p in ps}
-        new = [p for p, ids in found.items() if ids is None]
-        for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            found[part] = np.array(coded.ids, np.uint32).tobytes()
-            self.known.put(part, found[part])
-        whole = {run: b"".join(found[p] for p in ps) for run, ps in parts.items()}
-        for run, ids in whole.items():
-            if run not in found:
-                self.known.put(run, ids)
-        return whole
+    def coded(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
+
+    def encode_run(self, run: str) -> bytes:
+        sign = run[-1] if run[-1] in ".," else ""
+        word = "".join(map(str.lower, run[:-1] if sign else run))
+        if word.isalpha() and unicodedata.is_normalized("NFC", run):
+            ids = self.known.get(word)
+            if ids is None:
+                ids = self.coded([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))])
+                self.known.put(word, ids)
+            if word == run:
+                return ids
+            ids += self.signs[sign]
+        else:
+            ids = self.coded(self.tokenizer.encode(run, add_special_tokens=False).ids)
+        self.known.put(run, ids)
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
-        runs, recent = RUNS.findall(text), self.known.new.get
-        coded = [recent(run) for run in runs]
-        if None in coded:
-            more = self.learn({run for run, ids in zip(runs, coded) if ids is None})
-            coded = [more[run] if ids is None else ids for run, ids in zip(runs, coded)]
-        return np.frombuffer(b"".join(coded), np.uint32)
+        recent = self.known.new.get
+        return np.frombuffer(b"".join([recent(run) or self.encode_run(run) for run in RUNS.findall(text)]), np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -153,23 +154,24 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             ids = np.memmap(target / f"{part['part']}.ids", kind, "r")
             ends = np.memmap(target / f"{part['part']}.ends", "<u8", "r")
             doc_ids = np.memmap(target / f"{part['part']}.docs", "<i8", "r")
-            for a in range(0, len(ends), READ_ROWS):
-                to = ends[a : a + READ_ROWS].astype(np.int64)
-                first = int(ends[a - 1]) if a else 0
-                at = np.concatenate([[first], to])
-                found = np.array(doc_ids[a : a + READ_ROWS])
+            a = first = 0
+            while a < len(ends):
+                b = max(a + 1, int(np.searchsorted(ends, first + READ_TOKENS, "right")))
+                at = np.concatenate([[first], ends[a:b].astype(np.int64)])
+                found, these = np.array(doc_ids[a:b]), ids[first : at[-1]].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(found, mask=found == NO_ID),
                         pa.array(at[:-1] + part["start"]),
-                        pa.LargeListArray.from_arrays(at - first, ids[first : to[-1]].astype(np.int64)).cast(pa.list_(pa.int64())),
+                        pa.ListArray.from_arrays((at - first).astype(np.int32), these),
                     ],
                     ["doc_id", "start", "token_ids"],
                 )
+                a, first = b, int(at[-1])
 
     parts = spark.createDataFrame([(p["part"], p["start"]) for p in index["parts"]], "part string, start long")
     spread = parts.repartition(max(1, len(index["parts"])), "part")
-    return spread.mapInArrow(read, "doc_id long, start long, token_ids array<long>")
+    return spread.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
 
 
 @F.arrow_udf(LongType())
