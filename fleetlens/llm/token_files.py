@@ -40,6 +40,7 @@ from tokenizers import Tokenizer
 from fleetlens.llm.byte_pairs import CACHED, SPACE, Recent, byte_letters
 
 RUNS = re.compile(rf"[^{SPACE}]+")
+SEPARATORS = re.compile("[\x1c-\x1f]")
 NO_ID = np.iinfo(np.int64).min
 # Token ids turned into one Arrow batch when files are read back; a longer document makes a batch of its own.
 READ_TOKENS = 1 << 20
@@ -84,7 +85,9 @@ class RunTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         recent = self.known.new.get
-        return np.frombuffer(b"".join([recent(run) or self.encode_run(run) for run in RUNS.findall(text)]), np.uint32)
+        # Python also splits at the four separator control characters, which are no white space to a tokenizer.
+        runs = RUNS.findall(text) if SEPARATORS.search(text) else text.split()
+        return np.frombuffer(b"".join([recent(run) or self.encode_run(run) for run in runs]), np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -113,6 +116,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     without parts.
     """
     target, kind = mounted(folder), np.dtype(f"<u{width}")
+    if max(Tokenizer.from_file(tokenizer_file).get_vocab().values()) > np.iinfo(kind).max:
+        raise ValueError(f"the largest token id does not fit {width} bytes")
     target.mkdir(parents=True)
     model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
@@ -125,8 +130,6 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
                 doc_ids.append(batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False))
                 for text in batch.column(1):
                     ids = tokenizer.encode(text.as_py() or "")
-                    if len(ids) and ids.max() > np.iinfo(kind).max:
-                        raise ValueError(f"a token id does not fit {width} bytes")
                     out.write(ids.astype(kind).tobytes() + end)
                     ids_at += len(ids) + 1
                     ends.append(ids_at)
