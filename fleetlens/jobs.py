@@ -10,13 +10,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import logs, models, route_days, summary, words
+from fleetlens.plans import logs, models, route_days, streams, summary, words
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def catalog() -> dict[str, Job]:
-    """Every batch job by name."""
+    """Every job by name."""
     return {
         "ingest_route_stops": logs.ingest_route_stops,
         "ingest_parcel_stops": logs.ingest_parcel_stops,
@@ -71,7 +71,10 @@ def catalog() -> dict[str, Job]:
         "training_trace_time_vs_weight": models.training_trace_time_vs_weight,
         "route_models_all": models.route_models_all,
         "word_count": words.word_count,
-        "word_occurrence_lists": words.word_occurrence_lists,
+        "stop_log_stream_ingest": streams.stop_log_stream_ingest,
+        "route_day_totals_stream": streams.route_day_totals_stream,
+        "weight_group_stats_stream": streams.weight_group_stats_stream,
+        "word_count_stream": streams.word_count_stream,
         "tokenize_lines": words.tokenize_lines,
         "top_words": words.top_words,
         "approx_top_words": words.approx_top_words,

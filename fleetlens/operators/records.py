@@ -228,9 +228,6 @@ def route_stops(lines: DataFrame, measure: str = "weight", on_error: str = "reje
     return accepted(parse_route_records(lines, measure), on_error)
 
 
-route_records = route_stops
-
-
 def route_date_keys(lines: DataFrame) -> DataFrame:
     """Per record with a route and a date: composite ID, date and its length."""
     fields = extract_fields(lines, {"route": LOG_KEYS["route"], "stop_date": LOG_KEYS["stop_date"]})

@@ -104,18 +104,13 @@ def quantiles_by_group(
     return agg.select(key, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def approx_distinct(df: DataFrame, key: str, value: str, lg_config_k: int = 14) -> DataFrame:
-    """Approximate number of distinct ``value`` texts per ``key``.
+def distinct_values(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Number of distinct ``value`` texts per ``key``, counted exactly.
 
-    Uses an HLL sketch, which counts exactly while a group holds few values
-    and has about 0.8% relative error at ``lg_config_k=14`` beyond that. The
-    sketch skips empty strings, so one is added back when a group holds one.
+    Repeated pairs are dropped before the shuffle, which spreads by pair, so a
+    key with most of the rows is no single task's work.
     """
-    agg = df.groupBy(key).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_config_k)).alias("_est"),
-        F.max((F.col(value) == "").cast("int")).alias("_empty"),
-    )
-    return agg.select(key, (F.col("_est") + F.coalesce("_empty", F.lit(0))).cast("bigint").alias("routes"))
+    return df.select(key, value).distinct().groupBy(key).agg(F.count(value).alias("routes"))
 
 
 def daily_type_totals(days: DataFrame, measure: str = "weight") -> DataFrame:
@@ -172,6 +167,3 @@ def join_route_days(days: DataFrame, summary: DataFrame) -> DataFrame:
     a broadcast at run time only when a side turns out small.
     """
     return days.join(summary, list(ROUTE_DAY), "inner")
-
-
-join_routes = join_route_days

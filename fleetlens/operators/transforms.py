@@ -47,23 +47,3 @@ def filter_odd(df: DataFrame, key: str, col: str, name: str = "n") -> DataFrame:
 def select_group(df: DataFrame, col: str, value: str, keep: Sequence[str]) -> DataFrame:
     """Rows whose ``col`` equals ``value`` exactly, projected to ``keep``."""
     return df.where(F.col(col) == F.lit(value)).select(*keep)
-
-
-def valid_records(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Rows in which every ``required`` column is present (not NULL)."""
-    return df.dropna(subset=list(required))
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is not NULL."""
-    return df.where(F.col(col).isNotNull())
-
-
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """The DataFrame without ``cols``."""
-    return df.drop(*cols)
-
-
-def derive(df: DataFrame, **exprs: Column) -> DataFrame:
-    """Add or replace columns, one expression per name."""
-    return df.withColumns(exprs)

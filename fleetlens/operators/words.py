@@ -8,18 +8,14 @@ shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetlens.functions.text import tokens
 from fleetlens.operators.rollup import top_k
 
-# The longest array Spark can hold.
-MAX_ARRAY_LENGTH = 2147483632
+# Groups of words with a sketch each, words a sketch reports and words it tracks.
+SKETCHES, REPORTED, TRACKED = 64, 200, 1000
 
 
 def tokenize_lines(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> DataFrame:
@@ -40,60 +36,25 @@ def word_count(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return words(lines, value_col).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def occurrence_lists(counts: DataFrame) -> DataFrame:
-    """The grouped form of word count: a list with one 1 per occurrence.
-
-    Built from the counts with ``array_repeat`` rather than by collecting every
-    occurrence, so no task ever gathers a frequent word's occurrences. A word
-    too frequent for one Spark array (about 2^31 elements) fails the job
-    with a clear message instead of returning a cut list.
-    """
-    fits = F.col("count") <= F.lit(MAX_ARRAY_LENGTH)
-    too_long = F.raise_error(F.concat(F.lit("too many occurrences to list for word: "), F.col("word")))
-    ones = F.when(fits, F.array_repeat(F.lit(1).cast("bigint"), F.col("count").cast("int"))).otherwise(
-        too_long.cast("array<bigint>")
-    )
-    return counts.select("word", ones.alias("ones"))
-
-
 def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words, ties broken by code point order."""
     return top_k(counts, [F.col("count").desc(), F.col("word").asc()], k).select("rank", "word", "count")
 
 
-_CANDIDATES = StructType([StructField("word", StringType()), StructField("count", LongType())])
-
-
-def _local_heavy(min_share: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            c = batch["word"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None:
-            return
-        kept = counts[counts > min_share * int(counts.sum())]
-        yield pd.DataFrame({"word": kept.index.astype(object), "count": kept.astype("int64").to_numpy()})
-
-    return run
-
-
-def heavy_hitters(word_rows: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
+def heavy_hitters(word_rows: DataFrame, share: float = 0.01) -> DataFrame:
     """Words whose share of all occurrences exceeds ``share``, with approximate counts.
 
-    Each partition counts its own words and keeps only those above
-    ``error / 2`` of its size. A word above ``share`` overall is
-    above it in some partition, so it survives; a kept word's count is short
-    by less than ``error / 2`` of the total. Only these few candidates are
-    shuffled. Words are returned when their estimate is at least
-    ``(share + lower) / 2`` of the total with ``lower = share / 2``, so every
-    word above ``share`` is in and none below ``share / 2`` is.
+    Words are dealt to ``SKETCHES`` groups by their hash, and each group keeps a
+    sketch of its most frequent words, built before the shuffle and merged
+    after it. A sketch of ``TRACKED`` words errs by a small part of its own
+    group's occurrences. Words are returned when their estimate is at least
+    three quarters of ``share``, so every word above ``share`` is in and none
+    below half of it is.
     """
-    local = word_rows.select("word").mapInPandas(_local_heavy(error / 2), _CANDIDATES)
-    merged = local.groupBy("word").agg(F.sum("count").alias("count"))
-    # The total number of occurrences, as a one-value scalar subquery (JVM-side count).
-    total = word_rows.agg(F.count(F.lit(1))).scalar()
-    cut = (share + share / 2) / 2
-    return merged.where(F.col("count") >= F.lit(cut) * total).select(
-        "word", F.col("count").cast("bigint").alias("count")
+    group = F.pmod(F.xxhash64("word"), F.lit(SKETCHES))
+    sketches = word_rows.groupBy(group.alias("part")).agg(
+        F.expr(f"approx_top_k(word, {REPORTED}, {TRACKED})").alias("top"), F.count(F.lit(1)).alias("n")
     )
+    total = sketches.agg(F.sum("n")).scalar()
+    found = sketches.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("count"))
+    return found.where(F.col("count") >= F.lit(0.75 * share) * total)

@@ -62,21 +62,26 @@ def summary_number(spark: SparkSession, base_dir: str, col: str) -> DataFrame:
     return s.select("route", "stop_date", to_number(col, "float").alias(col)).where(F.col(col).isNotNull())
 
 
-def store_outcomes(parsed: DataFrame, path: str) -> None:
-    """Write a parse in one pass: accepted and rejected records as two partitions."""
+def store_outcomes(parsed: DataFrame, path: str) -> DataFrame:
+    """Write a parse in one pass, accepted and rejected records as two partitions, and read it back.
+
+    The schema is passed on, as a parse without records leaves no file to read it from.
+    """
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    parsed.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    rows = parsed.withColumn("outcome", outcome)
+    rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return parsed.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
-    """One side of a stored parse (partition pruning skips the other side)."""
-    return spark.read.parquet(path).where(F.col("outcome") == outcome).drop("outcome")
+def accepted_part(stored: DataFrame) -> DataFrame:
+    """The accepted records of a stored parse (partition pruning skips the others)."""
+    return stored.where("outcome = 'accepted'").drop("outcome")
 
 
 __all__ = [
+    "accepted_part",
     "parcel_days",
     "parcel_stops",
-    "read_outcome",
     "route_summary",
     "stop_log",
     "store_outcomes",

@@ -10,7 +10,7 @@ from fleetlens.functions.text import strip_ws
 from fleetlens.operators import records as rec
 from fleetlens.operators.records import LOG_KEYS
 from fleetlens.operators.rollup import group_stats, quantiles_by_group
-from fleetlens.plans.common import STOP_LOG, read_outcome, stop_log, store_outcomes, weight_stops
+from fleetlens.plans.common import STOP_LOG, accepted_part, stop_log, store_outcomes, weight_stops
 from fleetlens.sources.io import read_table, spread
 from fleetlens.sources.paths import fresh_dir
 
@@ -24,8 +24,8 @@ def ingest_stops(spark: SparkSession, base_dir: str, measure: str, out_dir: str
     ``outcome=rejected`` part of the same folder.
     """
     out_dir = out_dir or fresh_dir(spark, f"stops-{measure}")
-    store_outcomes(rec.parse_route_records(stop_log(spark, base_dir), measure), out_dir)
-    return read_outcome(spark, out_dir, "accepted").select(*STOP_COLUMNS, measure)
+    stored = store_outcomes(rec.parse_route_records(stop_log(spark, base_dir), measure), out_dir)
+    return accepted_part(stored).select(*STOP_COLUMNS, measure)
 
 
 def ingest_route_stops(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def ingest_parcel_stops(spark: SparkSession, base_dir: str) -> DataFrame:
 def weight_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The lenient weight reading; rejected records are stored apart with a reason."""
     out_dir = out_dir or fresh_dir(spark, "weight-records")
-    store_outcomes(rec.parse_weight_records(stop_log(spark, base_dir)), out_dir)
-    return read_outcome(spark, out_dir, "accepted").select("line_id", "pos", "weight_group", "weight")
+    stored = store_outcomes(rec.parse_weight_records(stop_log(spark, base_dir)), out_dir)
+    return accepted_part(stored).select("line_id", "pos", "weight_group", "weight")
 
 
 def explode_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,18 +98,11 @@ def weight_stats_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line texts sent more than once: first line holding each, copies, the text.
 
-    Blank lines are ignored. A first pass groups 64-bit hashes of the texts,
-    which shuffles 16 bytes per line instead of the text; only lines whose hash
-    repeats are then grouped by their exact text, which settles hash
-    collisions.
+    Blank lines are ignored. One aggregation on the text, combined before the
+    shuffle, so each text leaves a map task once.
     """
-    lines = stop_log(spark, base_dir).where(strip_ws("value") != "")
-    hashed = lines.select("line_id", "value", F.xxhash64("value").alias("_h"))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    groups = candidates.groupBy("value").agg(
-        F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("copies")
-    )
+    lines = read_table(spark, base_dir, STOP_LOG).select("line_id", "value").where(strip_ws("value") != "")
+    groups = lines.groupBy("value").agg(F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select("first_line_id", "copies", "value")
 
 

@@ -52,7 +52,7 @@ def route_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct routes per vehicle type over route-days."""
-    return rollup.approx_distinct(weight_days(spark, base_dir), "vehicle_type", "route")
+    return rollup.distinct_values(weight_days(spark, base_dir), "vehicle_type", "route")
 
 
 def heaviest_route_days(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

@@ -15,11 +15,6 @@ def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return w.word_count(text_lines(spark, base_dir))
 
 
-def word_occurrence_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each word with a list holding 1 once per occurrence."""
-    return w.occurrence_lists(w.word_count(text_lines(spark, base_dir)))
-
-
 def tokenize_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per word occurrence with its position in the line."""
     return w.tokenize_lines(text_lines(spark, base_dir))

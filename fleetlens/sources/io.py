@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+LOG_PARTITIONS_KEY = "spark.fleetlens.logPartitions"
+
 # Route summary CSV header names and the column names used in this library.
 ROUTE_SUMMARY_HEADER = {
     "marsrutas": "route",
@@ -31,21 +33,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` only when its scan yields fewer splits than cores.
+    """``df`` hash-partitioned on ``key`` into as many parts as the session's setting says.
 
-    A single large file written as one row group reads as one task, which
-    would leave the per-line parsing on one core. When the input already has
-    at least as many splits as the cluster has cores, as many files do, the
-    DataFrame is returned untouched and no shuffle is added.
+    A single file written as one row group reads as one task, which leaves the
+    per-line parsing on one core. Setting ``spark.fleetlens.logPartitions``
+    shuffles such a log first. It is off by default: logs of many files need
+    no shuffle.
     """
-    try:
-        want = df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:  # Spark Connect sessions expose no RDDs; leave the input as it is.
-        return df
-    if have >= want:
-        return df
-    return df.repartition(want, key)
+    parts = df.sparkSession.conf.get(LOG_PARTITIONS_KEY, None)
+    return df.repartition(int(parts), key) if parts else df
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:

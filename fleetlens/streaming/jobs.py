@@ -84,6 +84,8 @@ def _update_log_writer(table_dir: str):
 
 
 def _run_updates(agg: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    nothing = agg.sparkSession.createDataFrame([], agg.schema)
+    _update_log_writer(table_dir)(nothing, 0)  # the log exists before its first rows
     writer = agg.writeStream.outputMode("update").foreachBatch(_update_log_writer(table_dir))
     return _start(writer, checkpoint_dir, available_now)
 
@@ -97,26 +99,39 @@ def _fold(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], BATCH_COL)
 
 
-def _with_snapshot(spark: SparkSession, table_dir: str, snapshot_dir: str | None) -> DataFrame:
-    log = spark.read.parquet(table_dir)
+def _with_snapshot(
+    spark: SparkSession, table_dir: str, snapshot_dir: str | None, schema: StructType | str | None = None
+) -> DataFrame:
+    """Snapshot and log rows from the snapshot's newest batch on.
+
+    That batch is read again, as some of its rows may have become visible
+    after the snapshot; :func:`_fold` drops the repeats.
+    """
+    log = (spark.read.schema(schema) if schema else spark.read).parquet(table_dir)
     if snapshot_dir is None:
         return log
     snap = spark.read.parquet(snapshot_dir)
     covered = snap.agg(F.max(BATCH_COL)).scalar()
-    newer = log.where(F.col(BATCH_COL) > covered)
+    newer = log.where(F.coalesce(F.col(BATCH_COL) >= covered, F.lit(True)))
     return snap.select(*log.columns).unionByName(newer)
 
 
 def latest_rows(
-    spark: SparkSession, table_dir: str, keys: Sequence[str], snapshot_dir: str | None = None
+    spark: SparkSession,
+    table_dir: str,
+    keys: Sequence[str],
+    snapshot_dir: str | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """The current table of an update log: the newest version of every key.
 
     With ``snapshot_dir`` (written by :func:`compact`), only the batches
     after the snapshot are read from the log, so reading costs the snapshot
-    plus the recent batches instead of the whole history.
+    plus the recent batches instead of the whole history. With ``schema``
+    (the log's columns, ``batch_id`` included) a log without rows is an empty
+    table.
     """
-    return _fold(_with_snapshot(spark, table_dir, snapshot_dir), keys).drop(BATCH_COL)
+    return _fold(_with_snapshot(spark, table_dir, snapshot_dir, schema), keys).drop(BATCH_COL)
 
 
 def compact(

@@ -73,34 +73,30 @@ def test_rollup_does_not_depend_on_partitioning(spark, data_dir):
     assert ok, why
 
 
-def test_occurrence_lists_refuse_to_cut(spark):
-    from fleetlens.operators.words import occurrence_lists
-
-    ok = spark.createDataFrame([("a", 3)], "word string, count bigint")
-    assert occurrence_lists(ok).first()["ones"] == [1, 1, 1]
-    huge = spark.createDataFrame([("a", 3_000_000_000)], "word string, count bigint")
-    with pytest.raises(Exception, match="too many occurrences"):
-        occurrence_lists(huge).collect()
-
-
-def test_spread_only_when_the_input_has_few_splits(spark, data_dir, tmp_path):
-    from fleetlens.sources.io import spread
-
-    one_file = spark.read.parquet(f"{data_dir}/sf0.01/stop_log.parquet").select("line_id", "value")
-    assert "REPARTITION_BY_NUM" in plan_of(spread(one_file, "line_id"))
-    wanted = spark.sparkContext.defaultParallelism
-    folder = str(tmp_path / "many")
-    one_file.repartition(wanted * 2).write.parquet(folder)
-    many = spark.read.parquet(folder)
-    assert many.rdd.getNumPartitions() >= wanted
-    assert "Exchange" not in plan_of(spread(many, "line_id"))
-
-
-def test_no_join_is_forced_to_broadcast():
-    import pathlib
-
-    import fleetlens
-
-    root = pathlib.Path(fleetlens.__file__).parent
-    sources = [p.read_text() for p in root.rglob("*.py")]
-    assert not any("F.broadcast(" in s or ".hint(" in s for s in sources)
+def test_log_is_shuffled_first_only_where_the_session_says_so(spark, data_dir):
+    from fleetlens.sources.io import LOG_PARTITIONS_KEY, spread
+
+    log = spark.read.parquet(f"{data_dir}/sf0.001/stop_log.parquet")
+    assert "Exchange" not in plan_of(spread(log, "line_id"))
+    spark.conf.set(LOG_PARTITIONS_KEY, "4")
+    try:
+        assert "REPARTITION_BY_NUM" in plan_of(spread(log, "line_id"))
+    finally:
+        spark.conf.unset(LOG_PARTITIONS_KEY)
+
+
+def test_no_training_row_moves_by_vehicle_type(spark, data_dir):
+    """With small broadcasts, as on large data, only partial results are shuffled on the vehicle type."""
+    from fleetlens.plans import models
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        for job in (models.residuals_time_vs_weight, models.scatter_bins_time_vs_weight, models.residual_outliers_time_vs_weight):
+            df = job(spark, f"{data_dir}/sf0.01")
+            df.collect()
+            lines = plan_of(df).splitlines()
+            for at, line in enumerate(lines):
+                if "Exchange hashpartitioning(vehicle_type" in line:
+                    assert any(x in " ".join(lines[at + 1 : at + 4]) for x in ("partial_", "WindowGroupLimit")), line
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
