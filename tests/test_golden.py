@@ -118,7 +118,6 @@ def test_first_rows_and_keys(spark, base):
 
 def test_ingestion_keeps_rejects_apart(spark, tmp_path):
     from fleetlens.operators import records as rec
-    from fleetlens.plans.common import read_outcome
 
     # Made-up log lines: one clean record, one with a bad weight, one with a field holding two '='.
     lines = [
@@ -130,6 +129,6 @@ def test_ingestion_keeps_rejects_apart(spark, tmp_path):
     out = str(tmp_path / "stops")
     stops = logs.ingest_stops(spark, base, "weight", out)
     assert [tuple(r) for r in stops.collect()] == [(1, 0, "1", "d", "van", 2.5)]
-    rejects = sorted(tuple(r) for r in read_outcome(spark, out, "rejected").select("line_id", "pos", "reason").collect())
+    rejects = sorted(tuple(r) for r in spark.read.parquet(out).where("outcome = 'rejected'").select("line_id", "pos", "reason").collect())
     assert rejects == [(2, 0, "bad_weight"), (3, 0, "several_equals")]
     assert rec.SEVERAL_EQUALS == "several_equals"

@@ -130,3 +130,12 @@ def test_continuous_trigger_keeps_the_table_current(spark, data_dir, tmp_path):
     got = st.latest_rows(spark, out, ["word"]).select("word", "count")
     ok, why = same_rows(got.collect(), word_count(notes).collect())
     assert ok, why
+
+
+def test_rows_that_join_a_batch_after_compaction_are_read(spark, tmp_path):
+    table, snap = str(tmp_path / "log"), str(tmp_path / "snap")
+    add = lambda k, v: spark.createDataFrame([(k, v, 1)], "k string, v int, batch_id bigint").write.mode("append").partitionBy("batch_id").parquet(table)
+    add("a", 1)
+    st.compact(spark, table, ["k"], snap)
+    add("b", 2)
+    assert sorted(tuple(r) for r in st.latest_rows(spark, table, ["k"], snap).collect()) == [("a", 1), ("b", 2)]
