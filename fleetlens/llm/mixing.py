@@ -3,9 +3,11 @@
 Token counts of all combinations of the dimensions (say source, language and
 topic) are scaled to each dimension's target shares in turn, again and again,
 until all of them hold (iterative proportional fitting). The factor that a
-combination ends with, over the largest factor, is the probability of its
-documents: the expected sample then has the target shares, is as large as it
-can be, and holds no document twice.
+combination ends with, over a common divisor, is the probability of its
+documents, so the expected sample has the target shares and holds no document
+twice. Rare combinations can need very large factors, which would leave hardly
+a document of all others. The divisor is therefore the factor that 95 % of the
+tokens stay within; the combinations above it are taken whole.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import stored
 
+WITHIN = 0.95
 # Sweeps over all dimensions in one job.
 SWEEPS = 3
 
@@ -74,7 +77,7 @@ def mix(
     targets: Mapping[str, Mapping[str, float] | float],
     seed: int = 0,
     tolerance: float = 1e-4,
-    max_jobs: int = 20,
+    max_jobs: int = 4,
 ) -> DataFrame:
     """``(doc, <dimensions>, tokens, probability, sampled)`` for every row, with the row itself in the struct ``doc``.
 
@@ -93,9 +96,9 @@ def mix(
     cells = stored(rows.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "cells")
     weights = rake(cells, {name: targets[name] for name in dimensions}, tolerance, max_jobs)
     factors = weights.select(*dimensions, (F.col("weight") / F.col("tokens")).alias("factor"))
-    largest = factors.agg(F.max("factor")).first()[0] or 1.0
+    common = weights.agg(F.percentile(F.col("weight") / F.col("tokens"), WITHIN, F.col("tokens"))).first()[0] or 1.0
     # 53 bits of the hash make a number from 0 up to 1.
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce(F.col("doc.doc_id").cast("long"), F.xxhash64("doc.text"))), 11) / F.lit(float(1 << 53))
-    chance = F.coalesce(F.col("factor") / F.lit(largest), F.lit(1.0))
+    chance = F.least(F.coalesce(F.col("factor") / F.lit(common), F.lit(1.0)), F.lit(1.0))
     joined = rows.join(factors, list(dimensions), "left")
     return joined.select("doc", *dimensions, "tokens", chance.alias("probability"), (draw < chance).alias("sampled"))
