@@ -1,11 +1,17 @@
 """Passages that documents share, word for word or nearly so.
 
-A passage is a line of a text with at least ``min_words`` words. Equal
-passages are counted as one. The others are found by MinHash: the smallest of
-many hashes over a passage's shingles agree as often as its shingles do, so
-passages that agree in a whole band of them are compared by the exact Jaccard
+A paragraph is a line of a text with at least ``min_words`` words. Equal
+paragraphs are counted as one. The others are found by MinHash: the smallest of
+many hashes over a paragraph's shingles agree as often as its shingles do, so
+paragraphs that agree in a whole band of them are compared by the exact Jaccard
 similarity of their shingles. Groups are the connected components of the
-passages that reach the threshold, and each group keeps its first passage.
+paragraphs that reach the threshold, and each group keeps its first paragraph.
+
+A passage can also repeat inside paragraphs that otherwise differ. Of every
+``RUN`` overlapping windows of ``min_words`` words, the one with the smallest
+hash is therefore looked up too. What two texts share in a row of
+``RUN + min_words - 1`` words or more always holds such a window, wherever it
+lies and however its lines are broken.
 """
 
 from __future__ import annotations
@@ -25,6 +31,10 @@ from fleetlens.llm.tables import stored, tiles
 BANDS, BAND_ROWS = 8, 3
 SEED = 11
 TILE_ROWS = 1024
+# With windows of 20 words, every shared run of 50 words is found.
+RUN = 31
+# An odd factor has an inverse modulo 2^64.
+FACTOR = 0x9E3779B97F4A7C15
 
 
 def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
@@ -45,7 +55,7 @@ def content_of(words: list[bytes]) -> bytes:
 
 
 def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
-    """``(doc_id, passage, content, bands)`` of every passage; ``passage`` is its line, from 0."""
+    """``(doc_id, passage, words, content, bands)`` of every paragraph; ``passage`` is the number of its first word."""
     draw = np.random.default_rng(SEED)
     factors = draw.integers(0, 2**63, (2, BANDS * BAND_ROWS), dtype=np.uint64)
     factors[0] |= np.uint64(1)
@@ -54,29 +64,72 @@ def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(*batch.columns):
-                for line_no, line in enumerate((text.as_py() or b"").lower().split(b"\n")):
+                at = 0
+                for line in (text.as_py() or b"").lower().split(b"\n"):
                     words = line.split()
                     if len(words) >= min_words:
-                        rows.append((doc_id.as_py(), line_no, content_of(words), band_keys(shingle_hashes(words, shingle_words), factors)))
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "passage", "content", "bands"])
+                        rows.append((doc_id.as_py(), at, len(words), content_of(words), band_keys(shingle_hashes(words, shingle_words), factors)))
+                    at += len(words)
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "passage", "words", "content", "bands"])
+
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    return rows.mapInArrow(find, "doc_id long, passage int, words int, content binary, bands array<long>")
+
+
+def least_windows(words: list[bytes], size: int) -> np.ndarray:
+    """Where the windows of ``size`` words start that have the smallest hash of some ``RUN`` in a row."""
+    count = len(words) - size + 1
+    if count < RUN:
+        return np.empty(0, np.int64)
+    powers, inverse = (np.cumprod(np.full(len(words), f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 2**64)))
+    sums = np.cumsum(np.array([0, *map(xxhash.xxh64_intdigest, words)], np.uint64) * np.append(np.uint64(0), powers))
+    hashes = (sums[size:] - sums[:-size]) * inverse[:count]
+    hashes ^= hashes >> np.uint64(32)
+    least = np.lib.stride_tricks.sliding_window_view(hashes * np.uint64(FACTOR), RUN).argmin(axis=1)
+    return np.unique(least + np.arange(len(least)))
+
+
+def windows(docs: DataFrame, size: int) -> DataFrame:
+    """``(doc_id, passage, content)`` of the windows to look up; ``passage`` is the number of the first word."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, starts, contents = [], [], []
+            for text in batch.column(1):
+                words = (text.as_py() or b"").lower().split()
+                here = least_windows(words, size).tolist()
+                counts.append(len(here))
+                starts += here
+                contents += [content_of(words[i : i + size]) for i in here]
+            doc_ids = np.repeat(batch.column(0).to_numpy(), counts)
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(starts, pa.int32()), pa.array(contents, pa.binary())], ["doc_id", "passage", "content"])
 
-    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(find, "doc_id long, passage int, content binary, bands array<long>")
+    return rows.mapInArrow(find, "doc_id long, passage int, content binary")
+
+
+def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
+    """``(doc_id, passage, words, first_doc_id, first_passage, removed)`` for windows that several documents hold."""
+    found = stored(windows(docs, size), "windows")
+    held = found.groupBy("content").agg(F.min(F.struct("doc_id", "passage")).alias("first"), F.max("doc_id").alias("last"))
+    again = held.where("first.doc_id != last").select("content", F.col("first.doc_id").alias("first_doc_id"), F.col("first.passage").alias("first_passage"))
+    removed = (F.col("doc_id") != F.col("first_doc_id")) | (F.col("passage") != F.col("first_passage"))
+    return found.join(again, "content").select("doc_id", "passage", F.lit(size).alias("words"), "first_doc_id", "first_passage", removed.alias("removed"))
 
 
 def shingles_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """``(node, shingles)`` for the passages listed in ``nodes(node, content, first)``, from the texts they first occur in."""
-    wanted = nodes.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("node", "content", "first.passage")).alias("wanted"))
+    wanted = nodes.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("node", "content", "first.passage", "first.words")).alias("wanted"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, asked in zip(*batch.columns):
-                lines = (text.as_py() or b"").lower().split(b"\n")
+                everything = (text.as_py() or b"").lower().split()
                 for want in asked.as_py():
-                    words = lines[want["passage"]].split() if want["passage"] < len(lines) else []
+                    words = everything[want["passage"] : want["passage"] + want["words"]]
                     if content_of(words) == want["content"]:  # rows that repeat a doc_id may differ
                         rows.append((want["node"], shingle_hashes(words, shingle_words).view(np.int32)))
             columns = list(zip(*rows)) or [()] * 2
@@ -102,26 +155,28 @@ def similar(a: pa.StructArray, b: pa.StructArray, threshold: float, same: bool)
 
 
 def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, min_words: int = 20) -> DataFrame:
-    """``(doc_id, passage, first_doc_id, first_passage, removed)`` for every passage that occurs again.
+    """``(doc_id, passage, words, first_doc_id, first_passage, removed)`` for every passage that occurs again.
 
-    ``passage`` is the number of its line in the text, from 0. The first
-    passage of a group is the one in the smallest ``doc_id``, nearest to its
-    start; all others are to be removed. A-Z count as lower case and white
+    ``passage`` is the number of its first word in the text, from 0, and
+    ``words`` its length. Rows are whole paragraphs and windows of
+    ``min_words`` words that several documents hold, which may overlap. The
+    first passage of a group is the one in the smallest ``doc_id``, nearest to
+    its start; all others are to be removed. A-Z count as lower case and white
     space only separates words. Null and empty texts have no passages, nor
     have documents without ``doc_id``. Rows that repeat a ``doc_id`` are one
     document, so they alone make no repetition. Other columns are ignored.
     """
-    found = stored(passages(docs.where("doc_id is not null"), shingle_words, min_words), "passages")
-    place = F.struct("doc_id", "passage")
-    distinct = found.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    docs = docs.where("doc_id is not null")
+    found = stored(passages(docs, shingle_words, min_words), "passages")
+    place = F.struct("doc_id", "passage", "words")
+    distinct = found.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min_by("bands", place).alias("bands"))
     distinct = stored(distinct.select(F.monotonically_increasing_id().alias("node"), "*"), "distinct-passages")
-    first = found.join(distinct.select("node", "content", "first"), "content").where(place == F.col("first")).select("node", "bands")
-    banded = stored(first.distinct().select("node", F.posexplode("bands").alias("band", "key")), "bands")
+    banded = distinct.select("node", F.posexplode("bands").alias("band", "key"))
     buckets = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
     # Bands mostly find the same passages again; one bucket for each set of passages is enough.
     chosen = buckets.where("n > 1").groupBy("n", "members").agg(F.min(F.struct("band", "key")).alias("bucket")).select("bucket.*")
     members = stored(banded.join(chosen, ["band", "key"]), "bucket-members")
-    candidates = distinct.join(members.select("node").distinct(), "node")
+    candidates = distinct.drop("bands").join(members.select("node").distinct(), "node")
     compared = members.join(shingles_of(docs, candidates, shingle_words), "node")
     packed = stored(tiles(stored(compared, "bucket-shingles"), ["band", "key"], "node", ["node", "shingles"], TILE_ROWS), "tiles")
     left = packed.select("band", "key", "tile", F.col("members").alias("a"))
@@ -134,14 +189,16 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float
 
     met = left.join(right, ["band", "key"]).where("tile <= other").select((F.col("tile") == F.col("other")).alias("same"), "a", "b")
     groups = components(met.mapInArrow(compare, "a long, b long"))
-    named = distinct.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = distinct.drop("bands").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ends = named.groupBy("component").agg(F.min("first").alias("group_first"), F.max("last").alias("group_last")).where("group_first != group_last")
     member = named.join(ends, "component").select("content", "group_first")
-    spans = found.select("doc_id", "passage", "content").join(member, "content")
-    return spans.select(
+    spans = found.select("doc_id", "passage", "words", "content").join(member, "content")
+    paragraphs = spans.select(
         "doc_id",
         "passage",
+        "words",
         F.col("group_first.doc_id").alias("first_doc_id"),
         F.col("group_first.passage").alias("first_passage"),
         (place != F.col("group_first")).alias("removed"),
     )
+    return paragraphs.union(repeated_windows(docs, min_words)).distinct()
