@@ -38,85 +38,89 @@ FACTOR = 0x9E3779B97F4A7C15
 
 
 def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """Distinct 32-bit hashes of the shingles; fewer words than a shingle make one of them all."""
-    count = max(1, len(words) - size + 1)
+    """Distinct 32-bit hashes of the shingles."""
+    count = len(words) - size + 1
     return np.unique(np.array([xxhash.xxh32_intdigest(b" ".join(words[i : i + size])) for i in range(count)], np.uint32))
 
 
-def band_keys(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """One number for each band of smallest hashes; ``factors`` are two rows of odd and of any numbers."""
-    hashes = shingles.astype(np.uint64)[:, None] * factors[0] + factors[1]
-    least = (hashes ^ (hashes >> np.uint64(32))).min(axis=0).reshape(BANDS, BAND_ROWS)
-    return (least * np.array([1, 3**33, 5**25], np.uint64)).sum(axis=1).view(np.int64)
-
-
 def content_of(words: list[bytes]) -> bytes:
     return xxhash.xxh128_digest(b" ".join(words))
 
 
-def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
-    """``(doc_id, passage, words, content, bands)`` of every paragraph; ``passage`` is the number of its first word."""
-    draw = np.random.default_rng(SEED)
-    factors = draw.integers(0, 2**63, (2, BANDS * BAND_ROWS), dtype=np.uint64)
-    factors[0] |= np.uint64(1)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(*batch.columns):
-                at = 0
-                for line in (text.as_py() or b"").lower().split(b"\n"):
-                    words = line.split()
-                    if len(words) >= min_words:
-                        rows.append((doc_id.as_py(), at, len(words), content_of(words), band_keys(shingle_hashes(words, shingle_words), factors)))
-                    at += len(words)
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "passage", "words", "content", "bands"])
-
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(find, "doc_id long, passage int, words int, content binary, bands array<long>")
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, from the hashes of the words."""
+    if len(words) < size:
+        return np.empty(0, np.uint64)
+    powers, inverse = (np.cumprod(np.full(len(words), f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 2**64)))
+    sums = np.cumsum(np.append(np.uint64(0), words * powers))
+    runs = (sums[size:] - sums[:-size]) * inverse[: len(words) - size + 1]
+    return (runs ^ (runs >> np.uint64(32))) * np.uint64(FACTOR)
 
 
-def least_windows(words: list[bytes], size: int) -> np.ndarray:
-    """Where the windows of ``size`` words start that have the smallest hash of some ``RUN`` in a row."""
-    count = len(words) - size + 1
-    if count < RUN:
+def least_windows(windows: np.ndarray) -> np.ndarray:
+    """Where the windows start that have the smallest hash of some ``RUN`` in a row."""
+    if len(windows) < RUN:
         return np.empty(0, np.int64)
-    powers, inverse = (np.cumprod(np.full(len(words), f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 2**64)))
-    sums = np.cumsum(np.array([0, *map(xxhash.xxh64_intdigest, words)], np.uint64) * np.append(np.uint64(0), powers))
-    hashes = (sums[size:] - sums[:-size]) * inverse[:count]
-    hashes ^= hashes >> np.uint64(32)
-    least = np.lib.stride_tricks.sliding_window_view(hashes * np.uint64(FACTOR), RUN).argmin(axis=1)
+    least = np.lib.stride_tricks.sliding_window_view(windows, RUN).argmin(axis=1)
     return np.unique(least + np.arange(len(least)))
 
 
-def windows(docs: DataFrame, size: int) -> DataFrame:
-    """``(doc_id, passage, content)`` of the windows to look up; ``passage`` is the number of the first word."""
+def band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """For each span of shingles one number for each band of smallest hashes."""
+    edges, padded = np.stack([starts, ends], axis=1).ravel(), np.append(shingles, np.uint64(0))
+    keys = []
+    for odd, added in zip(*factors):
+        hashes = padded * odd[:, None] + added[:, None]
+        hashes ^= hashes >> np.uint64(32)
+        least = np.minimum.reduceat(hashes, edges, axis=1)[:, ::2]
+        keys.append((least * np.array([[1], [3**33], [5**25]], np.uint64)).sum(axis=0))
+    return np.stack(keys, axis=1).view(np.int64)
+
+
+def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
+    """``(doc_id, passage, words, content, bands)`` of every paragraph and of the windows to look up.
+
+    ``passage`` is the number of the first word. Windows have no ``bands``.
+    """
+    draw = np.random.default_rng(SEED)
+    factors = draw.integers(0, 2**63, (2, BANDS, BAND_ROWS), dtype=np.uint64)
+    factors[0] |= np.uint64(1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, starts, contents = [], [], []
+            counts, starts, sizes, contents, bands = [], [], [], [], []
             for text in batch.column(1):
-                words = (text.as_py() or b"").lower().split()
-                here = least_windows(words, size).tolist()
-                counts.append(len(here))
-                starts += here
-                contents += [content_of(words[i : i + size]) for i in here]
-            doc_ids = np.repeat(batch.column(0).to_numpy(), counts)
-            yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(starts, pa.int32()), pa.array(contents, pa.binary())], ["doc_id", "passage", "content"])
+                lines = [line.split() for line in (text.as_py() or b"").lower().split(b"\n")]
+                words = [word for line in lines for word in line]
+                hashes = np.array([xxhash.xxh64_intdigest(word) for word in words], np.uint64)
+                lengths = np.array([len(line) for line in lines])
+                long = np.flatnonzero(lengths >= min_words)
+                if len(long):
+                    at, length = (np.cumsum(lengths) - lengths)[long], lengths[long]
+                    starts += at.tolist()
+                    sizes += length.tolist()
+                    contents += [content_of(lines[i]) for i in long]
+                    bands += list(band_keys(run_hashes(hashes, shingle_words), at, at + length - shingle_words + 1, factors))
+                windows = least_windows(run_hashes(hashes, min_words)).tolist()
+                starts += windows
+                sizes += [min_words] * len(windows)
+                contents += [content_of(words[i : i + min_words]) for i in windows]
+                bands += [None] * len(windows)
+                counts.append(len(long) + len(windows))
+            columns = [np.repeat(batch.column(0).to_numpy(), counts), starts, sizes, contents, bands]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "passage", "words", "content", "bands"])
 
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(find, "doc_id long, passage int, content binary")
+    return rows.mapInArrow(find, "doc_id long, passage int, words int, content binary, bands array<long>")
 
 
-def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
+def repeated_windows(found: DataFrame) -> DataFrame:
     """``(doc_id, passage, words, first_doc_id, first_passage, removed)`` for windows that several documents hold."""
-    found = stored(windows(docs, size), "windows")
     held = found.groupBy("content").agg(F.min(F.struct("doc_id", "passage")).alias("first"), F.max("doc_id").alias("last"))
     again = held.where("first.doc_id != last").select("content", F.col("first.doc_id").alias("first_doc_id"), F.col("first.passage").alias("first_passage"))
     removed = (F.col("doc_id") != F.col("first_doc_id")) | (F.col("passage") != F.col("first_passage"))
-    return found.join(again, "content").select("doc_id", "passage", F.lit(size).alias("words"), "first_doc_id", "first_passage", removed.alias("removed"))
+    return found.join(again, "content").select("doc_id", "passage", "words", "first_doc_id", "first_passage", removed.alias("removed"))
 
 
 def shingles_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -166,8 +170,11 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float
     have documents without ``doc_id``. Rows that repeat a ``doc_id`` are one
     document, so they alone make no repetition. Other columns are ignored.
     """
+    if min_words < shingle_words:
+        raise ValueError("a paragraph needs at least the words of a shingle")
     docs = docs.where("doc_id is not null")
-    found = stored(passages(docs, shingle_words, min_words), "passages")
+    everything = stored(passages(docs, shingle_words, min_words), "passages")
+    found, windows = everything.where("bands is not null"), everything.where("bands is null")
     place = F.struct("doc_id", "passage", "words")
     distinct = found.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min_by("bands", place).alias("bands"))
     distinct = stored(distinct.select(F.monotonically_increasing_id().alias("node"), "*"), "distinct-passages")
@@ -201,4 +208,4 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float
         F.col("group_first.passage").alias("first_passage"),
         (place != F.col("group_first")).alias("removed"),
     )
-    return paragraphs.union(repeated_windows(docs, min_words)).distinct()
+    return paragraphs.union(repeated_windows(windows)).distinct()
