@@ -119,6 +119,8 @@ def repeated_windows(found: DataFrame) -> DataFrame:
     """``(doc_id, passage, words, first_doc_id, first_passage, removed)`` for windows that several documents hold."""
     held = found.groupBy("content").agg(F.min(F.struct("doc_id", "passage")).alias("first"), F.max("doc_id").alias("last"))
     again = held.where("first.doc_id != last").select("content", F.col("first.doc_id").alias("first_doc_id"), F.col("first.passage").alias("first_passage"))
+    # Read from files, this side has a shuffle of its own, which lets Spark split the rows of a very common window.
+    again = stored(again, "repeated-windows")
     removed = (F.col("doc_id") != F.col("first_doc_id")) | (F.col("passage") != F.col("first_passage"))
     return found.join(again, "content").select("doc_id", "passage", "words", "first_doc_id", "first_passage", removed.alias("removed"))
 
