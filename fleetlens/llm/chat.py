@@ -76,7 +76,7 @@ def turns(formatted: Column) -> Column:
     """The turns of a rendered conversation, as an array of structs of role and text."""
     written = F.split(formatted, END)
     found = F.slice(written, F.lit(1), F.size(written) - 1)
-    role = lambda t: unescape(F.substr(F.substring_index(t, ">", 1), F.lit(2)))
+    role = lambda t: unescape(F.substr(F.substring_index(t, ">", 1), F.lit(2)))
     return F.transform(found, lambda t: F.struct(role(t).alias("role"), unescape(F.substr(t, F.position(F.lit(">"), t) + 1)).alias("text")))
 
 

@@ -70,7 +70,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, counts: bool = Fal
     found = keep_bitmaps(docs, min_chars)
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("row_version"))
     both = rows.join(found, (F.col("doc.doc_id") == F.col("doc_id")) & (F.col("row_version") == F.col("version")), "left")
-    is_kept = lambda _, i: F.coalesce(F.getbit(F.try_element_at("keep", (i / WORD_BITS).cast("int")), i % WORD_BITS) == 1, F.lit(True))
+    is_kept = lambda _, i: F.coalesce(F.getbit(F.try_element_at("keep", (i / WORD_BITS).cast("int")), i % WORD_BITS) == 1, F.lit(True))
     text = F.col("doc.text")
     kept = F.when(F.col("keep").isNull(), text).otherwise(F.array_join(F.filter(text_lines(text), is_kept), "\n"))
     columns = {c: F.col("doc").getField(c) for c in docs.columns} | {"text": kept}

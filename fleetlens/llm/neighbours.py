@@ -124,7 +124,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = TA
     Of equal vectors only the ``k + 1`` with the smallest ids can be among the
     nearest, so the index holds no more of them.
     """
-    valid = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(F.col("vec_id").isNotNull() & usable("embedding"))
+    valid = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(F.col("vec_id").isNotNull() & usable("embedding"))
     same = Window.partitionBy("embedding").orderBy("vec_id")
     index = stored(valid(vectors).distinct().withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).drop("n"), "vectors")
     asked = stored(valid(queries).distinct(), "queries")

@@ -87,7 +87,7 @@ def fit(examples: list[Iterable[int]], toxic: np.ndarray, features: int, prior:
     weights = np.zeros(features + 1, np.float32)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     draw = np.random.default_rng(seed)
-    logistic = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    logistic = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
     for step in range(1, STEPS + 1):
         p = positive[draw.integers(len(positive), size=BATCH // 4)]
         u = unlabelled[draw.integers(len(unlabelled), size=BATCH)]
@@ -114,7 +114,7 @@ def train(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFrame, prio
     are read, picked by a hash of their id. Without examples of both kinds the
     model gives every text the prior.
     """
-    pick = lambda ids, n, toxic: ids.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).withColumn("toxic", F.lit(toxic))
+    pick = lambda ids, n, toxic: ids.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).withColumn("toxic", F.lit(toxic))
     picked = pick(toxic_ids, TOXIC_EXAMPLES, True).union(pick(unlabelled_ids, UNLABELLED_EXAMPLES, False))
 
     @F.arrow_udf("array<string>")

@@ -21,7 +21,7 @@ def found(spark, rows: list[tuple]) -> list:
 def test_passage_inside_other_paragraphs(spark):
     """50 shared words are found wherever they lie, with line breaks at other places, and nothing else is."""
     shared = made_up_words(50, 0)
-    inside = lambda seed, words: " ".join([*made_up_words(70 + seed, seed), *words, *made_up_words(90, -seed)])
+    inside = lambda seed, words: " ".join([*made_up_words(70 + seed, seed), *words, *made_up_words(90, -seed)])
     rows = [(3, inside(3, shared), "x"), (5, inside(5, [*shared[:20], "\n", *(w.upper() for w in shared[20:])]), None), (7, inside(7, made_up_words(50, 99)), "x")]
     rows += [(9, None, "x"), (11, "", "x"), (None, inside(7, shared), "x")]
     got = found(spark, rows)

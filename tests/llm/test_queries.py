@@ -49,7 +49,7 @@ def groups(nodes: list, links: list[tuple]) -> dict:
 
 def test_repeated_lines(spark, folder):
     docs = {d["doc_id"]: (d["text"] or "").split("\n") for d in table(folder, "documents")}
-    key = lambda line: line.strip(SPACE).translate(LOWER)
+    key = lambda line: line.strip(SPACE).translate(LOWER)
     first: dict[str, int] = {}
     for doc_id in sorted(docs):
         for line in docs[doc_id]:
@@ -84,7 +84,7 @@ def usable_vectors(folder: str) -> dict[int, np.ndarray]:
 def test_near_duplicate_vectors(spark, folder):
     good = usable_vectors(folder)
     ids = sorted(good)
-    cosine = lambda a, b: good[a] @ good[b] / np.linalg.norm(good[a]) / np.linalg.norm(good[b]) if len(good[a]) == len(good[b]) else 0
+    cosine = lambda a, b: good[a] @ good[b] / np.linalg.norm(good[a]) / np.linalg.norm(good[b]) if len(good[a]) == len(good[b]) else 0
     links = [(a, b) for i, a in enumerate(ids) for b in ids[i + 1 :] if cosine(a, b) >= 0.95]
     every = [r["vec_id"] for r in table(folder, "embeddings")]
     root, degree = groups(every, links), np.bincount([x for pair in links for x in pair], minlength=max(every) + 1)
