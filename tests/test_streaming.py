@@ -134,7 +134,7 @@ def test_continuous_trigger_keeps_the_table_current(spark, data_dir, tmp_path):
 
 def test_rows_that_join_a_batch_after_compaction_are_read(spark, tmp_path):
     table, snap = str(tmp_path / "log"), str(tmp_path / "snap")
-    add = lambda k, v: spark.createDataFrame([(k, v, 1)], "k string, v int, batch_id bigint").write.mode("append").partitionBy("batch_id").parquet(table)
+    add = lambda k, v: spark.createDataFrame([(k, v, 1)], "k string, v int, batch_id bigint").write.mode("append").partitionBy("batch_id").parquet(table)
     add("a", 1)
     st.compact(spark, table, ["k"], snap)
     add("b", 2)
