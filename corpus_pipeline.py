@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Encode every document to token ids: ``doc_id``, ``token_ids``, ``n_tokens``."""
-    return queries.token_ids(docs).select("doc_id", "token_ids", "n_tokens")
+    return queries.token_ids(docs)
 
 
 STAGES = [

@@ -216,6 +216,11 @@ def load(model: str) -> BytePairs:
     return BytePairs(model)
 
 
+def ids_array(coded: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, coded)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(coded) if coded else [], pa.int32()))
+
+
 def encoder(spark: SparkSession, tokenizer_file: str):
     """A column function: the token ids of a text column, ``array<int>``.
 
@@ -228,13 +233,27 @@ def encoder(spark: SparkSession, tokenizer_file: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = load(model.value)
-        coded = [codec.encode(text or "") for text in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, coded)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(coded) if coded else [], pa.int32()))
+        return ids_array([codec.encode(text or "") for text in texts.to_pylist()])
 
     return encode
 
 
+def round_trip(spark: SparkSession, tokenizer_file: str):
+    """A column function: token ids as of :func:`encoder` with the text decoded from them, ``token_ids`` and ``decoded``.
+
+    Spark would run the encoder twice for a decoder called on its result.
+    """
+    model = spark.sparkContext.broadcast(Path(tokenizer_file).read_text())
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        codec = load(model.value)
+        coded = [codec.encode(text or "") for text in texts.to_pylist()]
+        return pa.StructArray.from_arrays([ids_array(coded), pa.array(map(codec.decode, coded), pa.string())], ["token_ids", "decoded"])
+
+    return encode_and_decode
+
+
 def decoder(spark: SparkSession, tokenizer_file: str):
     """A column function: the text of an ``array<int>`` column of token ids; null ids give an empty text."""
     model = spark.sparkContext.broadcast(Path(tokenizer_file).read_text())

@@ -91,18 +91,18 @@ def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def token_ids(docs: DataFrame) -> DataFrame:
-    """``(doc_id, token_ids, n_tokens, decoded)``: byte-level token ids and the text decoded from them."""
-    spark, file = docs.sparkSession, tokenizer_file("byte_bpe_50k.json")
-    coded = docs.select("doc_id", byte_pairs.encoder(spark, file)("text").alias("token_ids"))
-    size = F.size("token_ids").cast("long").alias("n_tokens")
-    return coded.select("*", size, byte_pairs.decoder(spark, file)("token_ids").alias("decoded"))
+    """``(doc_id, token_ids, n_tokens)``: every document's byte-level token ids."""
+    encode = byte_pairs.encoder(docs.sparkSession, tokenizer_file("byte_bpe_50k.json"))
+    return docs.select("doc_id", encode("text").alias("token_ids")).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each document its number of byte-level tokens and digests of the ids and of the text decoded from them."""
+    both = byte_pairs.round_trip(spark, tokenizer_file("byte_bpe_50k.json"))
+    coded = read_table(spark, base_dir, "documents").select("doc_id", both("text").alias("coded")).select("doc_id", "coded.*")
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return token_ids(read_table(spark, base_dir, "documents")).select(
-        "doc_id", "n_tokens", F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return coded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
