@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import logs, models, route_days, streams, summary, words
+from fleetlens.plans import facts, logs, models, route_days, streams, summary, words
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -70,6 +70,12 @@ def catalog() -> dict[str, Job]:
         "scatter_bins_time_vs_weight": models.scatter_bins_time_vs_weight,
         "training_trace_time_vs_weight": models.training_trace_time_vs_weight,
         "route_models_all": models.route_models_all,
+        "route_day_facts": facts.route_day_facts,
+        "route_summary_history": facts.route_summary_history,
+        "time_model_holdout": facts.time_model_holdout,
+        "monthly_fleet_costs": facts.monthly_fleet_costs,
+        "estimated_route_times": facts.estimated_route_times,
+        "resent_route_days": facts.resent_route_days,
         "word_count": words.word_count,
         "stop_log_stream_ingest": streams.stop_log_stream_ingest,
         "route_day_totals_stream": streams.route_day_totals_stream,

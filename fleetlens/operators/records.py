@@ -42,6 +42,8 @@ NO_EQUALS = "no_equals"
 BAD_WEIGHT = "bad_weight"
 BAD_PARCEL_COUNT = "bad_parcel_count"
 
+STOP_COLUMNS = ("route", "stop_date", "vehicle_type", "weight", "parcel_count")
+
 
 # Record and field separators as raw regex literals; a plain literal sequence
 # lets the regex engine use its fast substring search.
@@ -197,6 +199,35 @@ def parse_route_records(lines: DataFrame, measure: str = "weight") -> DataFrame:
     )
 
 
+def parse_stops(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Route reading with both measures: every record that is a stop or is rejected.
+
+    Returns ``line_id, pos, route, stop_date, vehicle_type, weight,
+    parcel_count``, the ``carry`` columns and ``problems``. A record with a
+    route, a date and a vehicle type is a stop, also if a measure is missing or
+    unreadable, which leaves that measure NULL. ``problems`` names what could
+    not be read: ``bad_weight``, ``bad_parcel_count``, or ``several_equals``
+    for a record that is rejected as a whole.
+    """
+    keys = {k: LOG_KEYS[k] for k in ("route", "stop_date", "vehicle_type", "weight_text", "parcel_text")}
+    read = route_fields(lines, keys, carry=carry)
+    complete = F.col("route").isNotNull() & F.col("stop_date").isNotNull() & F.col("vehicle_type").isNotNull()
+    typed = read.where(F.col("several_equals") | complete).select(
+        "*", F.expr(sql.to_number("weight_text")).alias("weight"), F.expr(sql.to_integer("parcel_text")).alias("parcel_count")
+    )
+    unreadable = F.array_compact(F.array(
+        F.when(F.col("weight_text").isNotNull() & F.col("weight").isNull(), F.lit(BAD_WEIGHT)),
+        F.when(F.col("parcel_text").isNotNull() & F.col("parcel_count").isNull(), F.lit(BAD_PARCEL_COUNT)),
+    ))
+    problems = F.when(F.col("several_equals"), F.array(F.lit(SEVERAL_EQUALS))).otherwise(unreadable)
+    return typed.select("line_id", "pos", *STOP_COLUMNS, *carry, problems.alias("problems"))
+
+
+def is_stop() -> Column:
+    """Whether a row of :func:`parse_stops` is a stop, not a rejected record."""
+    return ~F.array_contains("problems", SEVERAL_EQUALS)
+
+
 def accepted(parsed: DataFrame, on_error: str = "reject") -> DataFrame:
     """Accepted records of a parse, without the ``reason`` column.
 

@@ -28,24 +28,28 @@ def text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, TEXT_LINES)
 
 
-def weight_stops(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted stop records of the route reading, weight variant."""
+def weight_stops(spark: SparkSession, base_dir: str, stops: DataFrame | None = None) -> DataFrame:
+    """Accepted stop records of the route reading, weight variant, from stored ``stops`` if given."""
+    if stops is not None:
+        return stops.where("weight is not null").drop("parcel_count")
     return route_stops(stop_log(spark, base_dir), "weight")
 
 
-def parcel_stops(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted stop records of the route reading, parcel-count variant."""
+def parcel_stops(spark: SparkSession, base_dir: str, stops: DataFrame | None = None) -> DataFrame:
+    """Accepted stop records of the route reading, parcel-count variant, from stored ``stops`` if given."""
+    if stops is not None:
+        return stops.where("parcel_count is not null").drop("weight")
     return route_stops(stop_log(spark, base_dir), "parcel_count")
 
 
-def weight_days(spark: SparkSession, base_dir: str) -> DataFrame:
+def weight_days(spark: SparkSession, base_dir: str, stops: DataFrame | None = None) -> DataFrame:
     """Route-day weight totals with the first record's vehicle type."""
-    return route_day_totals(weight_stops(spark, base_dir), "weight")
+    return route_day_totals(weight_stops(spark, base_dir, stops), "weight")
 
 
-def parcel_days(spark: SparkSession, base_dir: str) -> DataFrame:
+def parcel_days(spark: SparkSession, base_dir: str, stops: DataFrame | None = None) -> DataFrame:
     """Route-day parcel totals with the first record's vehicle type."""
-    return route_day_totals(parcel_stops(spark, base_dir), "parcel_count")
+    return route_day_totals(parcel_stops(spark, base_dir, stops), "parcel_count")
 
 
 def summary_minutes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Per-vehicle-type fits, their residuals, plots data and the stored model table."""
+"""Per-vehicle-type fits, their residuals, plots data and the stored model table.
+
+The three fits read the stored table of typed stops instead of the log when
+``stops`` is given, with the same result.
+"""
 
 from __future__ import annotations
 
@@ -25,24 +29,24 @@ FITS = {
 }
 
 
-def _fit(spark: SparkSession, base_dir: str, variant: str) -> DataFrame:
+def _fit(spark: SparkSession, base_dir: str, variant: str, stops: DataFrame | None) -> DataFrame:
     training, x, y = FITS[variant]
-    return reg.fit_by_group(training(spark, base_dir), "vehicle_type", x, y).select(*MODEL_COLUMNS)
+    return reg.fit_by_group(training(spark, base_dir, stops), "vehicle_type", x, y).select(*MODEL_COLUMNS)
 
 
-def time_vs_weight(spark: SparkSession, base_dir: str) -> DataFrame:
+def time_vs_weight(spark: SparkSession, base_dir: str, stops: DataFrame | None = None) -> DataFrame:
     """Per vehicle type: route minutes against the route-day's total weight."""
-    return _fit(spark, base_dir, "time_vs_weight")
+    return _fit(spark, base_dir, "time_vs_weight", stops)
 
 
-def total_weight_vs_weight(spark: SparkSession, base_dir: str) -> DataFrame:
+def total_weight_vs_weight(spark: SparkSession, base_dir: str, stops: DataFrame | None = None) -> DataFrame:
     """Per vehicle type: reported route weight against the route-day's total weight."""
-    return _fit(spark, base_dir, "total_weight_vs_weight")
+    return _fit(spark, base_dir, "total_weight_vs_weight", stops)
 
 
-def price_vs_parcels(spark: SparkSession, base_dir: str) -> DataFrame:
+def price_vs_parcels(spark: SparkSession, base_dir: str, stops: DataFrame | None = None) -> DataFrame:
     """Per vehicle type: route price against the route-day's total parcel count."""
-    return _fit(spark, base_dir, "price_vs_parcels")
+    return _fit(spark, base_dir, "price_vs_parcels", stops)
 
 
 def fit_linear_all_types(spark: SparkSession, base_dir: str) -> DataFrame:

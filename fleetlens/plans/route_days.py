@@ -1,4 +1,8 @@
-"""Jobs over route-days: rollups, vehicle types, joins with the summary."""
+"""Jobs over route-days: rollups, vehicle types, joins with the summary.
+
+Jobs that take ``stops`` read the stored table of typed stops instead of the
+log when it is given, with the same result.
+"""
 
 from __future__ import annotations
 
@@ -15,14 +19,14 @@ from fleetlens.plans.common import (
 DAY_COLUMNS = ("route", "stop_date", "vehicle_type")
 
 
-def route_day_weight_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def route_day_weight_totals(spark: SparkSession, base_dir: str, stops: DataFrame | None = None) -> DataFrame:
     """Per route-day: total weight and the vehicle type of its first record."""
-    return weight_days(spark, base_dir)
+    return weight_days(spark, base_dir, stops)
 
 
-def route_day_parcel_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def route_day_parcel_totals(spark: SparkSession, base_dir: str, stops: DataFrame | None = None) -> DataFrame:
     """Per route-day: total parcel count and the vehicle type of its first record."""
-    return parcel_days(spark, base_dir)
+    return parcel_days(spark, base_dir, stops)
 
 
 def vehicle_types_before_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,21 +90,21 @@ def orphan_summary_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.join(days, ["route", "stop_date"], "left_anti")
 
 
-def route_day_time_training(spark: SparkSession, base_dir: str) -> DataFrame:
+def route_day_time_training(spark: SparkSession, base_dir: str, stops: DataFrame | None = None) -> DataFrame:
     """Route-day weight totals joined to summary rows with a usable duration."""
-    joined = rollup.join_route_days(weight_days(spark, base_dir), summary_minutes(spark, base_dir))
+    joined = rollup.join_route_days(weight_days(spark, base_dir, stops), summary_minutes(spark, base_dir))
     return joined.select(*DAY_COLUMNS, "weight", "total_minutes")
 
 
-def route_day_weight_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+def route_day_weight_labels(spark: SparkSession, base_dir: str, stops: DataFrame | None = None) -> DataFrame:
     """Route-day weight totals joined to summary rows with a numeric reported weight."""
-    joined = rollup.join_route_days(weight_days(spark, base_dir), summary_number(spark, base_dir, "total_weight"))
+    joined = rollup.join_route_days(weight_days(spark, base_dir, stops), summary_number(spark, base_dir, "total_weight"))
     return joined.select(*DAY_COLUMNS, "weight", "total_weight")
 
 
-def route_day_price_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+def route_day_price_labels(spark: SparkSession, base_dir: str, stops: DataFrame | None = None) -> DataFrame:
     """Route-day parcel totals joined to summary rows with a numeric price."""
-    joined = rollup.join_route_days(parcel_days(spark, base_dir), summary_number(spark, base_dir, "total_price"))
+    joined = rollup.join_route_days(parcel_days(spark, base_dir, stops), summary_number(spark, base_dir, "total_price"))
     return joined.select(*DAY_COLUMNS, "parcel_count", "total_price")
 
 

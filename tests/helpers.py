@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 
 import duckdb
 
-TABLES = ("stop_log", "route_summary", "text_lines")
+TABLES = ("stop_log", "route_summary", "summary_deliveries", "text_lines")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
