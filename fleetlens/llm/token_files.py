@@ -31,6 +31,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,9 @@ from tokenizers import Tokenizer
 from fleetlens.llm.byte_pairs import CACHED, SPACE, Recent, byte_letters
 
 RUNS = re.compile(rf"[^{SPACE}]+")
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS = r"[\x1c-\x1f]"
+# Text encoded at a time.
+BLOCK_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).min
 # Token ids turned into one Arrow batch when files are read back; a longer document makes a batch of its own.
 READ_TOKENS = 1 << 20
@@ -68,26 +71,48 @@ class RunTokenizer:
         return array("I", ids).tobytes()
 
     def encode_run(self, run: str) -> bytes:
+        if not run:
+            return b""
         sign = run[-1] if run[-1] in ".," else ""
-        word = "".join(map(str.lower, run[:-1] if sign else run))
+        word = run[:-1] if sign else run
+        # A capital sigma is the one letter whose lower case depends on its neighbours in Python, not in a tokenizer.
+        word = "".join(map(str.lower, word)) if "\u03a3" in word else word.lower()
         if word.isalpha() and unicodedata.is_normalized("NFC", run):
             ids = self.known.get(word)
             if ids is None:
                 ids = self.coded([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))])
                 self.known.put(word, ids)
-            if word == run:
-                return ids
-            ids += self.signs[sign]
-        else:
-            ids = self.coded(self.tokenizer.encode(run, add_special_tokens=False).ids)
+            return ids + self.signs[sign] if sign else ids
+        ids = self.coded(self.tokenizer.encode(run, add_special_tokens=False).ids)
         self.known.put(run, ids)
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        recent = self.known.new.get
-        # Python also splits at the four separator control characters, which are no white space to a tokenizer.
-        runs = RUNS.findall(text) if SEPARATORS.search(text) else text.split()
-        return np.frombuffer(b"".join([recent(run) or self.encode_run(run) for run in runs]), np.uint32)
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """Token ids of every text; each distinct run is looked up once."""
+        texts = texts.fill_null("")
+        # Arrow also splits at the four separator control characters, which are no white space to a tokenizer.
+        if pc.any(pc.match_substring_regex(texts, SEPARATORS)).as_py():
+            runs = pa.array([RUNS.findall(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            runs = pc.utf8_split_whitespace(texts)
+        found, recent = runs.flatten().dictionary_encode(), self.known.new.get
+        coded = [recent(run) or self.encode_run(run) for run in found.dictionary.to_pylist()]
+        sizes, which = np.array([len(c) // 4 for c in coded], np.int64), found.indices.to_numpy()
+        lengths = sizes[which]
+        ends = np.cumsum(np.append(0, lengths))
+        where = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], lengths)
+        ids = np.frombuffer(b"".join(coded), np.uint32)[where]
+        return np.split(ids, ends[runs.offsets.to_numpy()[1:-1]])
+
+
+def blocks(texts: pa.StringArray) -> Iterator[pa.StringArray]:
+    """The texts in slices of about ``BLOCK_BYTES``; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    a = before = 0
+    while a < len(ends):
+        b = max(a + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+        yield texts.slice(a, b - a)
+        a, before = b, int(ends[b - 1])
 
 
 @lru_cache(maxsize=2)
@@ -128,8 +153,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         with open(target / f"{name}.ids{own}", "wb") as out:
             for batch in batches:
                 doc_ids.append(batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False))
-                for text in batch.column(1):
-                    ids = tokenizer.encode(text.as_py() or "")
+                for ids in (ids for block in blocks(batch.column(1)) for ids in tokenizer.encode(block)):
                     out.write(ids.astype(kind).tobytes() + end)
                     ids_at += len(ids) + 1
                     ends.append(ids_at)
