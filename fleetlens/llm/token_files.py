@@ -38,12 +38,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from fleetlens.llm.byte_pairs import CACHED, SPACE, Recent, byte_letters
+from fleetlens.llm.byte_pairs import SPACE, Recent, byte_letters
 
 RUNS = re.compile(rf"[^{SPACE}]+")
 SEPARATORS = r"[\x1c-\x1f]"
-# Text encoded at a time.
-BLOCK_BYTES = 8 << 20
+# Text encoded at a time, and words remembered between blocks.
+BLOCK_BYTES = 2 << 20
+KNOWN_WORDS = 100_000
 NO_ID = np.iinfo(np.int64).min
 # Token ids turned into one Arrow batch when files are read back; a longer document makes a batch of its own.
 READ_TOKENS = 1 << 20
@@ -63,7 +64,7 @@ class RunTokenizer:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.letters = {b: letter for letter, b in byte_letters().items()}
-        self.known = Recent(CACHED)
+        self.known = Recent(KNOWN_WORDS)
         self.signs = {sign: self.coded(self.tokenizer.encode(sign, add_special_tokens=False).ids) for sign in ("", ".", ",")}
 
     @staticmethod
