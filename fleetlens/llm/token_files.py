@@ -44,7 +44,7 @@ RUNS = re.compile(rf"[^{SPACE}]+")
 SEPARATORS = r"[\x1c-\x1f]"
 # Text encoded at a time, and words remembered between blocks.
 BLOCK_BYTES = 2 << 20
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 300_000
 NO_ID = np.iinfo(np.int64).min
 # Token ids turned into one Arrow batch when files are read back; a longer document makes a batch of its own.
 READ_TOKENS = 1 << 20
