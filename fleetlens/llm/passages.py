@@ -11,17 +11,19 @@ A passage can also repeat inside paragraphs that otherwise differ. Of every
 ``RUN`` overlapping windows of ``min_words`` words, the one with the smallest
 hash is therefore looked up too. What two texts share in a row of
 ``RUN + min_words - 1`` words or more always holds such a window, wherever it
-lies and however its lines are broken.
+lies and however its lines are broken. From there the texts are compared word
+by word in both directions until they differ, which gives the whole run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.graph import components, merge
@@ -101,10 +103,11 @@ def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
                     sizes += length.tolist()
                     contents += [content_of(lines[i]) for i in long]
                     bands += list(band_keys(run_hashes(hashes, shingle_words), at, at + length - shingle_words + 1, factors))
-                windows = least_windows(run_hashes(hashes, min_words)).tolist()
+                runs = run_hashes(hashes, min_words)
+                windows = least_windows(runs).tolist()
                 starts += windows
                 sizes += [min_words] * len(windows)
-                contents += [content_of(words[i : i + min_words]) for i in windows]
+                contents += [runs[i].tobytes() for i in windows]
                 bands += [None] * len(windows)
                 counts.append(len(long) + len(windows))
             columns = [np.repeat(batch.column(0).to_numpy(), counts), starts, sizes, contents, bands]
@@ -115,14 +118,98 @@ def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
     return rows.mapInArrow(find, "doc_id long, passage int, words int, content binary, bands array<long>")
 
 
-def repeated_windows(found: DataFrame) -> DataFrame:
-    """``(doc_id, passage, words, first_doc_id, first_passage, removed)`` for windows that several documents hold."""
-    held = found.groupBy("content").agg(F.min(F.struct("doc_id", "passage")).alias("first"), F.max("doc_id").alias("last"))
-    again = held.where("first.doc_id != last").select("content", F.col("first.doc_id").alias("first_doc_id"), F.col("first.passage").alias("first_passage"))
+def surroundings(docs: DataFrame, windows: DataFrame, min_words: int) -> DataFrame:
+    """``(key, doc_id, passage, words, ahead, rest)`` for the windows that several documents hold, once for each direction.
+
+    ``rest`` has 4 bytes for each word that follows (``ahead``) or, from the
+    window backwards, precedes it. It ends where the next such window takes over.
+    """
+    held = windows.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     # Read from files, this side has a shuffle of its own, which lets Spark split the rows of a very common window.
-    again = stored(again, "repeated-windows")
-    removed = (F.col("doc_id") != F.col("first_doc_id")) | (F.col("passage") != F.col("first_passage"))
-    return found.join(again, "content").select("doc_id", "passage", "words", "first_doc_id", "first_passage", removed.alias("removed"))
+    again = stored(held.where("first != last").select("content"), "repeated-windows")
+    wanted = windows.join(again, "content").groupBy("doc_id").agg(F.collect_set("passage").alias("starts"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, starts in zip(*batch.columns):
+                words = (text.as_py() or b"").lower().split()
+                hashes = np.array([xxhash.xxh32_intdigest(word) for word in words], np.uint32)
+                at = [i for i in sorted(starts.as_py()) if i + min_words <= len(words)]  # rows that repeat a doc_id may differ
+                for before, i, after in zip([-1, *at], at, [*at[1:], len(words)]):
+                    content = content_of(words[i : i + min_words])
+                    end = i + min_words
+                    rows.append((content + b">", doc_id.as_py(), i, min_words, True, hashes[end : min(end + RUN, after + min_words)].tobytes()))
+                    rows.append((content + b"<", doc_id.as_py(), i, min_words, False, hashes[max(i - RUN, before, 0) : i][::-1].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names)
+
+    names, kinds = ["key", "doc_id", "passage", "words", "ahead", "rest"], [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(wanted, "doc_id").select("doc_id", "text", "starts")
+    return texts.mapInArrow(find, "key binary, doc_id long, passage int, words int, ahead boolean, rest binary")
+
+
+def common_words(a: bytes, b: bytes) -> int:
+    """How many words two rests have in common before they differ."""
+    if a == b:
+        return len(a) // 4
+    size = min(len(a), len(b))
+    differing = int.from_bytes(a[:size], "little") ^ int.from_bytes(b[:size], "little")
+    return ((differing & -differing).bit_length() - 1) // 32 if differing else size // 4
+
+
+def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lengthen each window as far as the first one of its key agrees; what then remains gets a key of its own."""
+    for batch in batches:
+        keys, lengths, rests = [], [], []
+        for key, words, rest, other in zip(*(batch.column(c).to_pylist() for c in ("key", "words", "rest", "first_rest"))):
+            same = common_words(rest, other)
+            on = rest[4 * same :]
+            lengths.append(words + same)
+            keys.append(xxhash.xxh128_digest(key + same.to_bytes(4, "little") + on[:4]) if on else None)
+            rests.append(on[4:])
+        kept = [batch.column(c) for c in ("doc_id", "passage", "ahead", "first_doc_id", "first_passage")]
+        columns = [pa.array(keys, pa.binary()), *kept[:2], pa.array(lengths, pa.int32()), kept[2], pa.array(rests, pa.binary()), *kept[3:]]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "passage", "words", "ahead", "rest", "first_doc_id", "first_passage"])
+
+
+def shared_runs(docs: DataFrame, windows: DataFrame, min_words: int) -> DataFrame:
+    """``(doc_id, passage, words, first_doc_id, first_passage, removed)`` for the runs around windows that several documents hold.
+
+    A window is first compared with its first occurrence. Those that go on
+    with the same other word are compared among themselves in the next round,
+    until no two documents are left that agree any further.
+    """
+    rows, found = stored(surroundings(docs, windows, min_words), "surroundings"), []
+    while True:
+        held = rows.groupBy("key").agg(F.min(F.struct("doc_id", "passage", "rest")).alias("first"), F.max("doc_id").alias("last"))
+        firsts = held.where("first.doc_id != last").select("key", *(F.col(f"first.{c}").alias(f"first_{c}") for c in ("doc_id", "passage", "rest")))
+        firsts = stored(firsts, "first-windows")
+        if firsts.isEmpty():
+            break
+        met = rows.join(firsts, "key").where("doc_id != first_doc_id or passage != first_passage")
+        schema = "key binary, doc_id long, passage int, words int, ahead boolean, rest binary, first_doc_id long, first_passage int"
+        met = stored(met.mapInArrow(extend, schema), "extended-windows")
+        found.append(met)
+        # The word that differs from the first occurrence is part of the key, so it counts as compared.
+        rows = met.where("key is not null").select("key", "doc_id", "passage", (F.col("words") + 1).alias("words"), "ahead", "rest")
+    if not found:
+        return windows.sparkSession.createDataFrame([], "doc_id long, passage int, words int, first_doc_id long, first_passage int, removed boolean")
+    back = F.when(F.col("ahead"), 0).otherwise(F.col("words") - min_words)
+    spans = reduce(DataFrame.union, found).select("doc_id", (F.col("passage") - back).alias("passage"), "words", "first_doc_id", (F.col("first_passage") - back).alias("first_passage"))
+    firsts = spans.select(F.col("first_doc_id").alias("doc_id"), F.col("first_passage").alias("passage"), "words", "first_doc_id", "first_passage").distinct()
+    return joined_spans(spans.union(firsts))
+
+
+def joined_spans(spans: DataFrame) -> DataFrame:
+    """Spans that overlap or touch, and do so in the first document too, made one."""
+    pair = ["doc_id", "first_doc_id", "shift"]
+    in_order = Window.partitionBy(*pair).orderBy("passage", "words")
+    reached = F.max(F.col("passage") + F.col("words")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = spans.withColumn("shift", F.col("passage") - F.col("first_passage")).withColumn("begins", F.coalesce(F.col("passage") > reached, F.lit(True)).cast("int"))
+    numbered = begins.withColumn("run", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = numbered.groupBy(*pair, "run").agg(F.min("passage").alias("passage"), F.max(F.col("passage") + F.col("words")).alias("end"))
+    removed = (F.col("doc_id") != F.col("first_doc_id")) | (F.col("shift") != 0)
+    return runs.select("doc_id", "passage", (F.col("end") - F.col("passage")).alias("words"), "first_doc_id", (F.col("passage") - F.col("shift")).alias("first_passage"), removed.alias("removed"))
 
 
 def shingles_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -164,8 +251,8 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float
     """``(doc_id, passage, words, first_doc_id, first_passage, removed)`` for every passage that occurs again.
 
     ``passage`` is the number of its first word in the text, from 0, and
-    ``words`` its length. Rows are whole paragraphs and windows of
-    ``min_words`` words that several documents hold, which may overlap. The
+    ``words`` its length. Rows are whole paragraphs and whole runs of words
+    that two documents share, which may overlap. The
     first passage of a group is the one in the smallest ``doc_id``, nearest to
     its start; all others are to be removed. A-Z count as lower case and white
     space only separates words. Null and empty texts have no passages, nor
@@ -210,4 +297,4 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float
         F.col("group_first.passage").alias("first_passage"),
         (place != F.col("group_first")).alias("removed"),
     )
-    return paragraphs.union(repeated_windows(windows)).distinct()
+    return paragraphs.union(shared_runs(docs, windows, min_words)).distinct()

@@ -32,6 +32,22 @@ def test_passage_inside_other_paragraphs(spark):
         assert set(text[r.passage : r.passage + r.words]) <= set(shared)
 
 
+@pytest.mark.parametrize("count", [50, 130])
+def test_whole_shared_run(spark, count):
+    """Every shared word is covered, also those that a document shares with a later one than the first."""
+    shared = made_up_words(count, 0)
+    around = lambda seed, words: " ".join([*made_up_words(70, seed), *words, *made_up_words(90, -seed)])
+    longer = [*made_up_words(12, 50), *shared, *made_up_words(15, 51)]
+    got = found(spark, [(1, around(1, shared), ""), (2, around(2, longer), ""), (3, around(3, longer), "")])
+    covered = {(r.doc_id, r.removed): set() for r in got}
+    for r in got:
+        covered[r.doc_id, r.removed] |= set(range(r.passage, r.passage + r.words))
+    run, long_run = set(range(70, 70 + count)), set(range(70, 97 + count))
+    assert covered[1, False] == run and covered[2, True] == {i + 12 for i in run} and covered[3, True] == long_run
+    assert covered[2, False] | covered[2, True] == long_run
+    assert (2, 82, count, 1, 70, True) in {tuple(r) for r in got}
+
+
 @pytest.mark.parametrize("changed,linked", [(1, True), (12, False)])
 def test_changed_paragraph(spark, changed, linked):
     """A paragraph of 45 words is found again after one change, not after one in every four words."""
