@@ -1,6 +1,7 @@
 """Passages that documents share, word for word or nearly so.
 
-A paragraph is a line of a text with at least ``min_words`` words. Equal
+A paragraph is a line of a text with at least ``min_words`` words, or as many
+words in neighbouring shorter lines, up to a blank or a long one. Equal
 paragraphs are counted as one. The others are found by MinHash: the smallest of
 many hashes over a paragraph's shingles agree as often as its shingles do, so
 paragraphs that agree in a whole band of them are compared by the exact Jaccard
@@ -67,6 +68,14 @@ def least_windows(windows: np.ndarray) -> np.ndarray:
     return np.unique(least + np.arange(len(least)))
 
 
+def paragraphs(lengths: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and lengths of the paragraphs, from the words of each line."""
+    short = (lengths > 0) & (lengths < min_words)
+    lines = np.flatnonzero(~(short & np.append(False, short[:-1])))
+    starts, sizes = (np.cumsum(lengths) - lengths)[lines], np.add.reduceat(lengths, lines)
+    return starts[sizes >= min_words], sizes[sizes >= min_words]
+
+
 def band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """For each span of shingles one number for each band of smallest hashes."""
     edges, padded = np.stack([starts, ends], axis=1).ravel(), np.append(shingles, np.uint64(0))
@@ -95,13 +104,11 @@ def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
                 lines = [line.split() for line in (text.as_py() or b"").lower().split(b"\n")]
                 words = [word for line in lines for word in line]
                 hashes = np.array([xxhash.xxh64_intdigest(word) for word in words], np.uint64)
-                lengths = np.array([len(line) for line in lines])
-                long = np.flatnonzero(lengths >= min_words)
-                if len(long):
-                    at, length = (np.cumsum(lengths) - lengths)[long], lengths[long]
+                at, length = paragraphs(np.array([len(line) for line in lines]), min_words)
+                if len(at):
                     starts += at.tolist()
                     sizes += length.tolist()
-                    contents += [content_of(lines[i]) for i in long]
+                    contents += [content_of(words[i : i + n]) for i, n in zip(at, length)]
                     bands += list(band_keys(run_hashes(hashes, shingle_words), at, at + length - shingle_words + 1, factors))
                 runs = run_hashes(hashes, min_words)
                 windows = least_windows(runs).tolist()
@@ -109,7 +116,7 @@ def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
                 sizes += [min_words] * len(windows)
                 contents += [runs[i].tobytes() for i in windows]
                 bands += [None] * len(windows)
-                counts.append(len(long) + len(windows))
+                counts.append(len(at) + len(windows))
             columns = [np.repeat(batch.column(0).to_numpy(), counts), starts, sizes, contents, bands]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "passage", "words", "content", "bands"])
 
@@ -289,7 +296,7 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float
     ends = named.groupBy("component").agg(F.min("first").alias("group_first"), F.max("last").alias("group_last")).where("group_first != group_last")
     member = named.join(ends, "component").select("content", "group_first")
     spans = found.select("doc_id", "passage", "words", "content").join(member, "content")
-    paragraphs = spans.select(
+    whole = spans.select(
         "doc_id",
         "passage",
         "words",
@@ -297,4 +304,4 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float
         F.col("group_first.passage").alias("first_passage"),
         (place != F.col("group_first")).alias("removed"),
     )
-    return paragraphs.union(shared_runs(docs, windows, min_words)).distinct()
+    return whole.union(shared_runs(docs, windows, min_words)).distinct()

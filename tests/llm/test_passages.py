@@ -58,6 +58,15 @@ def test_changed_paragraph(spark, changed, linked):
     assert {tuple(r) for r in got} == want
 
 
+@pytest.mark.parametrize("count,changed", [(28, 0), (45, 1)])
+def test_short_lines(spark, count, changed):
+    """Lines too short to count alone make a paragraph, which ends at a blank line and is found again exactly or nearly."""
+    words = made_up_words(count, 3)
+    wrapped = lambda words: "\n".join(" ".join(words[i : i + 9]) for i in range(0, len(words), 9))
+    got = found(spark, [(1, wrapped(words), ""), (2, "a title\n\n" + wrapped([*["new"] * changed, *words[changed:]]) + "\n \nthe end", "")])
+    assert {tuple(r) for r in got} == {(1, 0, count, 1, 0, False), (2, 2, count, 1, 0, True)}
+
+
 def test_rows_of_one_document_and_empty_tables(spark):
     text = " ".join(made_up_words(80, 2))
     assert found(spark, [(1, text, ""), (1, text, "")]) == []
