@@ -3,11 +3,9 @@
 Token counts of all combinations of the dimensions (say source, language and
 topic) are scaled to each dimension's target shares in turn, again and again,
 until all of them hold (iterative proportional fitting). The factor that a
-combination ends with, over a common divisor, is the probability of its
-documents, so the expected sample has the target shares and holds no document
-twice. Rare combinations can need very large factors, which would leave hardly
-a document of all others. The divisor is therefore the factor that 95 % of the
-tokens stay within; the combinations above it are taken whole.
+combination ends with, over the largest of these factors, is the probability
+of its documents, so the expected sample has the target shares and holds no
+document twice. The more a combination lacks, the smaller the sample is.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import stored
 
-WITHIN = 0.95
 # Sweeps over all dimensions in one job.
 SWEEPS = 3
 
@@ -49,7 +46,10 @@ def target_share(dimension: str, target: Mapping[str, float] | float) -> Column:
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float], tolerance: float, max_jobs: int) -> DataFrame:
-    """``cells`` with a ``weight`` whose sums have the target shares of every dimension up to ``tolerance``."""
+    """``cells`` with a ``weight`` whose sums have the target shares of every dimension up to ``tolerance``.
+
+    ``reached`` has the shares that the values of a combination came to, one for each dimension.
+    """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     state = cells.withColumn("weight", F.col("tokens").cast("double"))
     for name, target in targets.items():
@@ -68,7 +68,7 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float], t
         if (state.agg(F.max("off")).first()[0] or 0) <= tolerance:
             break
         state = state.drop("off")
-    return state.select(*targets, "tokens", "weight")
+    return stored(state.select(*targets, "tokens", "weight", F.array(*(found / total for found in sums.values())).alias("reached")), "weights")
 
 
 def mix(
@@ -79,7 +79,7 @@ def mix(
     tolerance: float = 1e-4,
     max_jobs: int = 4,
 ) -> DataFrame:
-    """``(doc, <dimensions>, tokens, probability, sampled)`` for every row, with the row itself in the struct ``doc``.
+    """``(doc, <dimensions>, tokens, probability, sampled, reached)`` for every row, with the row itself in the struct ``doc``.
 
     ``dimensions`` are expressions over ``docs``; null values count as empty
     text, which is a value like any other. Tokens are runs between white
@@ -88,17 +88,19 @@ def mix(
     documents and repeated rows share their fate. Documents without tokens
     weigh nothing: they get the probability of their combination, or 1 if the
     combination has no tokens at all. If the targets contradict each other,
-    raking stops after ``max_jobs`` jobs with the nearest shares.
+    raking stops after ``max_jobs`` jobs with the nearest shares. ``reached``
+    has the share of the expected sample's tokens that the row's value has in
+    each dimension; it is null if the combination has no tokens.
     """
     tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long")
     keys = [F.coalesce(column.cast("string"), F.lit("")).alias(name) for name, column in dimensions.items()]
     rows = docs.select(F.struct("*").alias("doc"), *keys, tokens.alias("tokens"))
     cells = stored(rows.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "cells")
     weights = rake(cells, {name: targets[name] for name in dimensions}, tolerance, max_jobs)
-    factors = weights.select(*dimensions, (F.col("weight") / F.col("tokens")).alias("factor"))
-    common = weights.agg(F.percentile(F.col("weight") / F.col("tokens"), WITHIN, F.col("tokens"))).first()[0] or 1.0
+    factors = weights.select(*dimensions, "reached", (F.col("weight") / F.col("tokens")).alias("factor"))
+    largest = factors.agg(F.max("factor")).first()[0] or 1.0
     # 53 bits of the hash make a number from 0 up to 1.
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce(F.col("doc.doc_id").cast("long"), F.xxhash64("doc.text"))), 11) / F.lit(float(1 << 53))
-    chance = F.least(F.coalesce(F.col("factor") / F.lit(common), F.lit(1.0)), F.lit(1.0))
+    chance = F.least(F.coalesce(F.col("factor") / F.lit(largest), F.lit(1.0)), F.lit(1.0))
     joined = rows.join(factors, list(dimensions), "left")
-    return joined.select("doc", *dimensions, "tokens", chance.alias("probability"), (draw < chance).alias("sampled"))
+    return joined.select("doc", *dimensions, "tokens", chance.alias("probability"), (draw < chance).alias("sampled"), "reached")
