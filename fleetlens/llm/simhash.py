@@ -121,9 +121,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` without the documents whose group has one with a smaller ``doc_id``.
+    """The first row of every group of near duplicates, with the columns of ``docs``.
 
-    Rows without ``doc_id`` stay, and rows that repeat one stay or go together.
+    The first is the one with the smallest ``doc_id``; rows without one come
+    last. Of rows that share it, or have none, one stays too.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Row numbers are stored, as they can differ when they are computed again.
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-rows")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, max_bits)
+    named = found.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
