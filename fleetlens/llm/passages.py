@@ -128,8 +128,9 @@ def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
 def surroundings(docs: DataFrame, windows: DataFrame, min_words: int) -> DataFrame:
     """``(key, doc_id, passage, words, ahead, rest)`` for the windows that several documents hold, once for each direction.
 
-    ``rest`` has 4 bytes for each word that follows (``ahead``) or, from the
-    window backwards, precedes it. It ends where the next such window takes over.
+    ``rest`` has 4 bytes for each of the ``RUN`` words that follow (``ahead``)
+    or, from the window backwards, precede it. Wherever a shared run goes on
+    for longer, it holds another window that was looked up in both texts.
     """
     held = windows.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     # Read from files, this side has a shuffle of its own, which lets Spark split the rows of a very common window.
@@ -143,11 +144,11 @@ def surroundings(docs: DataFrame, windows: DataFrame, min_words: int) -> DataFra
                 words = (text.as_py() or b"").lower().split()
                 hashes = np.array([xxhash.xxh32_intdigest(word) for word in words], np.uint32)
                 at = [i for i in sorted(starts.as_py()) if i + min_words <= len(words)]  # rows that repeat a doc_id may differ
-                for before, i, after in zip([-1, *at], at, [*at[1:], len(words)]):
+                for i in at:
                     content = content_of(words[i : i + min_words])
                     end = i + min_words
-                    rows.append((content + b">", doc_id.as_py(), i, min_words, True, hashes[end : min(end + RUN, after + min_words)].tobytes()))
-                    rows.append((content + b"<", doc_id.as_py(), i, min_words, False, hashes[max(i - RUN, before, 0) : i][::-1].tobytes()))
+                    rows.append((content + b">", doc_id.as_py(), i, min_words, True, hashes[end : end + RUN].tobytes()))
+                    rows.append((content + b"<", doc_id.as_py(), i, min_words, False, hashes[max(i - RUN, 0) : i][::-1].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names)
 
     names, kinds = ["key", "doc_id", "passage", "words", "ahead", "rest"], [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
