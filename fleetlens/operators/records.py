@@ -79,6 +79,14 @@ def _route_body(value: Column) -> Column:
     return F.when(n >= 4, F.substring(value, 3, n - 4)).otherwise(F.lit(""))
 
 
+def _trim_record_sql(r: str) -> str:
+    """Weight reading: a record without a leading ``{{`` and, if ``}}`` is what it starts with then, without its last two characters."""
+    return (
+        "CASE WHEN startswith(%s, '{{}}') THEN substr(%s, 3, length(%s) - 4) WHEN startswith(%s, '{{') THEN substr(%s, 3) "
+        "WHEN startswith(%s, '}}') THEN substr(%s, 1, length(%s) - 2) ELSE %s END" % ((r,) * 9)
+    )
+
+
 def explode_records(
     lines: DataFrame, id_col: str = "line_id", value_col: str = "value", dialect: str = "route"
 ) -> DataFrame:
@@ -87,7 +95,8 @@ def explode_records(
     Route reading: the line loses its first two and last two characters,
     whatever they are, and the rest is split on ``}}{{``. Weight reading
     (``dialect="weight"``): the line loses outer white space, is split on
-    ``}}{{`` and a record starting with ``{{`` loses those two characters.
+    ``}}{{``, a record starting with ``{{`` loses those two characters and one
+    that then starts with ``}}`` its last two.
     Empty pieces are kept, so an empty line gives one empty record.
     """
     if dialect == "route":
@@ -101,8 +110,7 @@ def explode_records(
             F.col(id_col).alias("line_id"),
             F.posexplode(F.split(F.expr(sql.strip_ws(sql.name(value_col))), RECORD_SEP, -1)).alias("pos", "record"),
         )
-        r = F.col("record")
-        return pieces.select("line_id", "pos", F.when(r.startswith("{{"), r.substr(3, 1 << 30)).otherwise(r).alias("record"))
+        return pieces.select("line_id", "pos", F.expr(_trim_record_sql("record")).alias("record"))
     raise ValueError(f"unknown dialect {dialect!r}")
 
 
@@ -295,10 +303,7 @@ def weight_records_sql(value: str) -> str:
     group_prefix = LOG_KEYS["weight_group"] + "="
     weight_prefix = LOG_KEYS["weight_text"] + "="
     records = "split(%s, %s, -1)" % (sql.strip_ws(value), _RECORD_SPLIT)
-    field_lists = (
-        "transform(%s, r -> split(CASE WHEN startswith(r, '{{') THEN substr(r, 3) ELSE r END, %s, -1))"
-        % (records, _FIELD_SPLIT)
-    )
+    field_lists = "transform(%s, r -> split(%s, %s, -1))" % (records, _trim_record_sql("r"), _FIELD_SPLIT)
     bad_eq = sql.equals_count("try_element_at(s.f, CAST(s.bad AS INT))")
     groups = "transform(filter(s.f, t -> startswith(t, %s)), t -> %s)" % (
         sql.text(group_prefix), _clean_braces_sql("substr(t, %d)" % (len(group_prefix) + 1)),
@@ -322,7 +327,7 @@ def parse_weight_records(
 
     Returns ``line_id, pos, weight_group, weight, reason``. The line is stripped
     of white space and split on ``}}{{``; a record starting with ``{{`` loses
-    those two characters. Any field without exactly one ``=`` rejects the
+    those two characters, and one that then starts with ``}}`` its last two. Any field without exactly one ``=`` rejects the
     record (``no_equals`` or ``several_equals``, after the first such field).
     The group is the last ``svorio grupe`` value with ``{{``/``}}`` deleted;
     the weight is the last such ``svoris`` value that is a decimal number,

@@ -4,7 +4,8 @@ WITH wrecs AS (
 wflds AS (
   SELECT line_id, pos, f, list_position(list_transform(f, lambda t: (length(t) - length(replace(t, '=', ''))) <> 1), true) AS b
   FROM (SELECT line_id, pos,
-               string_split(CASE WHEN starts_with(record, '{{') THEN substring(record, 3) ELSE record END, '}{') AS f
+               string_split(CASE WHEN starts_with(record, '{{}}') THEN substring(record, 3, length(record) - 4) WHEN starts_with(record, '{{') THEN substring(record, 3)
+                                 WHEN starts_with(record, '}}') THEN substring(record, 1, length(record) - 2) ELSE record END, '}{') AS f
         FROM wrecs)),
 wparsed AS (
   SELECT line_id, pos,

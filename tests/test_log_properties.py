@@ -41,6 +41,8 @@ def weight_reading(line: str):
     for pos, record in enumerate(line.strip().split("}}{{")):
         if record.startswith("{{"):
             record = record[2:]
+        if record.startswith("}}"):
+            record = record[:-2]
         group, weight, reason = None, 0.0, None
         for field in record.split("}{"):
             n = field.count("=")
@@ -102,7 +104,8 @@ def test_route_reading_matches_brute_force(spark):
 
 def test_weight_reading_matches_brute_force(spark):
     rng = random.Random(22)
-    lines = [random_line(rng) for _ in range(400)] + ["", "   ", "{{svorio grupe=<50}}}}"]
+    lines = [random_line(rng) for _ in range(400)] + ["", "   ", "{{svorio grupe=<50}}}}", "{{}}", "}}x", "}}}}{{}}{{a=1"]
+    lines += ["{{}}a=1}{svorio grupe=<50}{svoris=12.5}}{{svorio grupe=<50}{svoris=1}}"]
     df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, value string")
     got = rec.parse_weight_records(df).collect()
     want = []

@@ -22,6 +22,7 @@ CASES = [
     ("{{" + BASE + "}{svoris=1}{note=a=b}}", "reject", "reject"),
     ("{{" + BASE + "}{svoris=1}} ", 1.0, "reject"),
     ("{{svoris=1}}", None, None),
+    ("{{}}a=1}{svorio grupe=<50}{svoris=12.5", 12.0, None),
     ("", "reject", None),
 ]
 
