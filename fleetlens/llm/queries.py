@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import byte_pairs, lines, mixing, neighbours, passages, simhash, token_files, toxicity, vectors
+from fleetlens.llm import byte_pairs, chat, lines, merkle, mixing, neighbours, passages, periodic, simhash, suffixes, token_files, toxicity, vectors
 from fleetlens.sources.io import read_table
 from fleetlens.sources.paths import fresh_dir
 
@@ -79,6 +79,21 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
+def formatted_conversations(events: DataFrame) -> DataFrame:
+    """For each conversation of a chat log, what its formatted text says about turns and loss mask when it is read back."""
+    done = chat.render(chat.final_messages(events))
+    read = done.select("conv_id", "formatted", chat.turns(F.col("formatted")).alias("turns"), chat.masked_text(F.col("formatted"), F.col("loss_mask")).alias("loss"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.char_length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near duplicates it is in."""
     found = simhash.near_duplicates(read_table(spark, base_dir, "documents"), SHINGLE_WORDS, MAX_BITS)
@@ -113,3 +128,31 @@ def token_file_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     token_files.write_token_files(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, folder=folder, width=2)
     found = token_files.read_token_files(spark, folder)
     return found.select("doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), token_files.ids_crc32("token_ids").alias("ids_crc32"))
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """For each document its runs of repeated phrases, the strongest one, and digests of all runs and of the text without them."""
+    found = docs.select("doc_id", periodic.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    line = lambda run: F.concat_ws(",", run["start"].cast("string"), run["length"].cast("string"), run["period"].cast("string"))
+    told = F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), "")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(told, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each document how much of it stood earlier in the corpus, 100 bytes or more at a time, and a digest of the rest."""
+    found = suffixes.drop_repeated_strings(read_table(spark, base_dir, "documents"), span=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def verified_documents(recorded: DataFrame, present: DataFrame) -> DataFrame:
+    """Each document of ``recorded`` with its proof from a hash tree, and whether ``present`` still holds it unchanged."""
+    checked = merkle.verify(merkle.manifest(recorded), present)
+    proof = F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256")
+    return checked.select("doc_id", F.col("hash").alias("leaf"), "subroot", "root", proof, "folded_root", "verified")
