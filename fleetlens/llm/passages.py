@@ -8,18 +8,15 @@ paragraphs that agree in a whole band of them are compared by the exact Jaccard
 similarity of their shingles. Groups are the connected components of the
 paragraphs that reach the threshold, and each group keeps its first paragraph.
 
-A passage can also repeat inside paragraphs that otherwise differ. Of every
-``RUN`` overlapping windows of ``min_words`` words, the one with the smallest
-hash is therefore looked up too. What two texts share in a row of
-``RUN + min_words - 1`` words or more always holds such a window, wherever it
-lies and however its lines are broken. From there the texts are compared word
-by word in both directions until they differ, which gives the whole run.
+A passage can also repeat inside paragraphs that otherwise differ. Every run of
+``run_words`` words or more that two documents share is therefore found as well,
+wherever it lies and however its lines are broken: by the search for repeated
+strings of :mod:`fleetlens.llm.suffixes`, over codes of words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +25,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.graph import components, merge
+from fleetlens.llm.suffixes import repeated_ranges
 from fleetlens.llm.tables import stored, tiles
 
 # Two passages at a similarity of 0.8 share one of 8 bands of 3 hashes with a probability of 0.997.
 BANDS, BAND_ROWS = 8, 3
 SEED = 11
 TILE_ROWS = 1024
-# With windows of 20 words, every shared run of 50 words is found.
-RUN = 31
+# Bytes that stand for a word where texts are searched for shared runs.
+WORD_BYTES = 4
 # An odd factor has an inverse modulo 2^64.
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -60,14 +58,6 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return (runs ^ (runs >> np.uint64(32))) * np.uint64(FACTOR)
 
 
-def least_windows(windows: np.ndarray) -> np.ndarray:
-    """Where the windows start that have the smallest hash of some ``RUN`` in a row."""
-    if len(windows) < RUN:
-        return np.empty(0, np.int64)
-    least = np.lib.stride_tricks.sliding_window_view(windows, RUN).argmin(axis=1)
-    return np.unique(least + np.arange(len(least)))
-
-
 def paragraphs(lengths: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """First words and lengths of the paragraphs, from the words of each line."""
     short = (lengths > 0) & (lengths < min_words)
@@ -89,10 +79,7 @@ def band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, factor
 
 
 def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
-    """``(doc_id, passage, words, content, bands)`` of every paragraph and of the windows to look up.
-
-    ``passage`` is the number of the first word. Windows have no ``bands``.
-    """
+    """``(doc_id, passage, words, content, bands)`` of every paragraph; ``passage`` is the number of its first word."""
     draw = np.random.default_rng(SEED)
     factors = draw.integers(0, 2**63, (2, BANDS, BAND_ROWS), dtype=np.uint64)
     factors[0] |= np.uint64(1)
@@ -110,13 +97,7 @@ def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
                     sizes += length.tolist()
                     contents += [content_of(words[i : i + n]) for i, n in zip(at, length)]
                     bands += list(band_keys(run_hashes(hashes, shingle_words), at, at + length - shingle_words + 1, factors))
-                runs = run_hashes(hashes, min_words)
-                windows = least_windows(runs).tolist()
-                starts += windows
-                sizes += [min_words] * len(windows)
-                contents += [runs[i].tobytes() for i in windows]
-                bands += [None] * len(windows)
-                counts.append(len(at) + len(windows))
+                counts.append(len(at))
             columns = [np.repeat(batch.column(0).to_numpy(), counts), starts, sizes, contents, bands]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "passage", "words", "content", "bands"])
 
@@ -125,85 +106,24 @@ def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
     return rows.mapInArrow(find, "doc_id long, passage int, words int, content binary, bands array<long>")
 
 
-def surroundings(docs: DataFrame, windows: DataFrame, min_words: int) -> DataFrame:
-    """``(key, doc_id, passage, words, ahead, rest)`` for the windows that several documents hold, once for each direction.
+def word_codes(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` with 4 bytes in place of every word, A-Z counting as lower case."""
 
-    ``rest`` has 4 bytes for each of the ``RUN`` words that follow (``ahead``)
-    or, from the window backwards, precede it. Wherever a shared run goes on
-    for longer, it holds another window that was looked up in both texts.
-    """
-    held = windows.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    # Read from files, this side has a shuffle of its own, which lets Spark split the rows of a very common window.
-    again = stored(held.where("first != last").select("content"), "repeated-windows")
-    wanted = windows.join(again, "content").groupBy("doc_id").agg(F.collect_set("passage").alias("starts"))
+    @F.arrow_udf("binary")
+    def code(texts: pa.Array) -> pa.Array:
+        return pa.array([b"".join([xxhash.xxh32_digest(w) for w in (t.as_py() or b"").lower().split()]) for t in texts], pa.binary())
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, starts in zip(*batch.columns):
-                words = (text.as_py() or b"").lower().split()
-                hashes = np.array([xxhash.xxh32_intdigest(word) for word in words], np.uint32)
-                at = [i for i in sorted(starts.as_py()) if i + min_words <= len(words)]  # rows that repeat a doc_id may differ
-                for i in at:
-                    content = content_of(words[i : i + min_words])
-                    end = i + min_words
-                    rows.append((content + b">", doc_id.as_py(), i, min_words, True, hashes[end : end + RUN].tobytes()))
-                    rows.append((content + b"<", doc_id.as_py(), i, min_words, False, hashes[max(i - RUN, 0) : i][::-1].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names)
-
-    names, kinds = ["key", "doc_id", "passage", "words", "ahead", "rest"], [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(wanted, "doc_id").select("doc_id", "text", "starts")
-    return texts.mapInArrow(find, "key binary, doc_id long, passage int, words int, ahead boolean, rest binary")
-
-
-def common_words(a: bytes, b: bytes) -> int:
-    """How many words two rests have in common before they differ."""
-    if a == b:
-        return len(a) // 4
-    size = min(len(a), len(b))
-    differing = int.from_bytes(a[:size], "little") ^ int.from_bytes(b[:size], "little")
-    return ((differing & -differing).bit_length() - 1) // 32 if differing else size // 4
-
-
-def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lengthen each window as far as the first one of its key agrees; what then remains gets a key of its own."""
-    for batch in batches:
-        keys, lengths, rests = [], [], []
-        for key, words, rest, other in zip(*(batch.column(c).to_pylist() for c in ("key", "words", "rest", "first_rest"))):
-            same = common_words(rest, other)
-            on = rest[4 * same :]
-            lengths.append(words + same)
-            keys.append(xxhash.xxh128_digest(key + same.to_bytes(4, "little") + on[:4]) if on else None)
-            rests.append(on[4:])
-        kept = [batch.column(c) for c in ("doc_id", "passage", "ahead", "first_doc_id", "first_passage")]
-        columns = [pa.array(keys, pa.binary()), *kept[:2], pa.array(lengths, pa.int32()), kept[2], pa.array(rests, pa.binary()), *kept[3:]]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "passage", "words", "ahead", "rest", "first_doc_id", "first_passage"])
-
-
-def shared_runs(docs: DataFrame, windows: DataFrame, min_words: int) -> DataFrame:
-    """``(doc_id, passage, words, first_doc_id, first_passage, removed)`` for the runs around windows that several documents hold.
-
-    A window is first compared with its first occurrence. Those that go on
-    with the same other word are compared among themselves in the next round,
-    until no two documents are left that agree any further.
-    """
-    rows, found = stored(surroundings(docs, windows, min_words), "surroundings"), []
-    while True:
-        held = rows.groupBy("key").agg(F.min(F.struct("doc_id", "passage", "rest")).alias("first"), F.max("doc_id").alias("last"))
-        firsts = held.where("first.doc_id != last").select("key", *(F.col(f"first.{c}").alias(f"first_{c}") for c in ("doc_id", "passage", "rest")))
-        firsts = stored(firsts, "first-windows")
-        if firsts.isEmpty():
-            break
-        met = rows.join(firsts, "key").where("doc_id != first_doc_id or passage != first_passage")
-        schema = "key binary, doc_id long, passage int, words int, ahead boolean, rest binary, first_doc_id long, first_passage int"
-        met = stored(met.mapInArrow(extend, schema), "extended-windows")
-        found.append(met)
-        # The word that differs from the first occurrence is part of the key, so it counts as compared.
-        rows = met.where("key is not null").select("key", "doc_id", "passage", (F.col("words") + 1).alias("words"), "ahead", "rest")
-    if not found:
-        return windows.sparkSession.createDataFrame([], "doc_id long, passage int, words int, first_doc_id long, first_passage int, removed boolean")
-    back = F.when(F.col("ahead"), 0).otherwise(F.col("words") - min_words)
-    spans = reduce(DataFrame.union, found).select("doc_id", (F.col("passage") - back).alias("passage"), "words", "first_doc_id", (F.col("first_passage") - back).alias("first_passage"))
+    return docs.select(F.col("doc_id").cast("long"), code(F.col("text").cast("binary")).alias("text"))
+
+
+def shared_runs(docs: DataFrame, run_words: int) -> DataFrame:
+    """``(doc_id, passage, words, first_doc_id, first_passage, removed)`` for the runs that an earlier document holds too."""
+    found = repeated_ranges(word_codes(docs), WORD_BYTES * run_words).where("doc_id != first_doc_id")
+    # A range may begin or end inside a word where codes have some bytes in common by chance.
+    begin, end = F.ceil(F.col("start") / WORD_BYTES), F.floor((F.col("start") + F.col("count") - 1) / WORD_BYTES) + run_words
+    shift = F.expr(f"(start - first_start) div {WORD_BYTES}")
+    spans = found.where(f"(start - first_start) % {WORD_BYTES} = 0").select("doc_id", begin.cast("int").alias("passage"), (end - begin).cast("int").alias("words"), "first_doc_id", (begin - shift).cast("int").alias("first_passage"))
+    spans = stored(spans.where(F.col("words") >= run_words), "shared-runs")
     firsts = spans.select(F.col("first_doc_id").alias("doc_id"), F.col("first_passage").alias("passage"), "words", "first_doc_id", "first_passage").distinct()
     return joined_spans(spans.union(firsts))
 
@@ -255,14 +175,15 @@ def similar(a: pa.StructArray, b: pa.StructArray, threshold: float, same: bool)
     return [(nodes[i], nodes[roots[i]]) for i in np.flatnonzero(roots != np.arange(len(roots)))]
 
 
-def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, min_words: int = 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, min_words: int = 20, run_words: int = 50) -> DataFrame:
     """``(doc_id, passage, words, first_doc_id, first_passage, removed)`` for every passage that occurs again.
 
     ``passage`` is the number of its first word in the text, from 0, and
     ``words`` its length. Rows are whole paragraphs and whole runs of words
-    that two documents share, which may overlap. The
-    first passage of a group is the one in the smallest ``doc_id``, nearest to
-    its start; all others are to be removed. A-Z count as lower case and white
+    that two documents share, which may overlap. The first passage of a group of
+    paragraphs is the one in the smallest ``doc_id``, nearest to its start; all
+    others are to be removed. A shared run is to be removed where an earlier
+    document holds it; of several one is told. A-Z count as lower case and white
     space only separates words. Null and empty texts have no passages, nor
     have documents without ``doc_id``. Rows that repeat a ``doc_id`` are one
     document, so they alone make no repetition. Other columns are ignored.
@@ -270,8 +191,7 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float
     if min_words < shingle_words:
         raise ValueError("a paragraph needs at least the words of a shingle")
     docs = docs.where("doc_id is not null")
-    everything = stored(passages(docs, shingle_words, min_words), "passages")
-    found, windows = everything.where("bands is not null"), everything.where("bands is null")
+    found = stored(passages(docs, shingle_words, min_words), "passages")
     place = F.struct("doc_id", "passage", "words")
     distinct = found.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min_by("bands", place).alias("bands"))
     distinct = stored(distinct.select(F.monotonically_increasing_id().alias("node"), "*"), "distinct-passages")
@@ -305,4 +225,4 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float
         F.col("group_first.passage").alias("first_passage"),
         (place != F.col("group_first")).alias("removed"),
     )
-    return whole.union(shared_runs(docs, windows, min_words)).distinct()
+    return whole.union(shared_runs(docs, run_words)).distinct()

@@ -81,13 +81,13 @@ def segments(text: bytes, span: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield anchors[place[first]], mixed(hashes.of(first, count + span - 1)), first + at, count, place[first] - first
 
 
-SEGMENT = "key long, whole int, doc_id long, version int, start int, count int, anchor int, known boolean"
+SEGMENT = "key long, whole int, doc_id long, version int, start int, count int, anchor int, first_doc_id long, first_start int"
 NAMES = [c.split()[0] for c in SEGMENT.split(", ")]
 
 
 def segment_rows(docs: DataFrame, span: int) -> DataFrame:
-    """All segments but those that an earlier document of the same block holds, whose windows are ``known`` to repeat."""
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
+    """All segments; those that stood earlier in the same block of documents have ``first_doc_id`` and ``first_start``."""
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
 
     def block(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         key, whole, doc_id, version, start, count, anchor = (np.concatenate(c) for c in zip(*found))
@@ -97,16 +97,21 @@ def segment_rows(docs: DataFrame, span: int) -> DataFrame:
         moves = np.cumsum(changed(doc_id, version, start) & ~begins)
         known = np.zeros(len(key), bool)
         known[order] = moves > np.maximum.accumulate(np.where(begins, moves, 0))
+        leader = np.empty(len(key), np.int64)
+        leader[order] = order[np.maximum.accumulate(np.where(begins, np.arange(len(key)), 0))]
+        first_doc_id, first_start = doc_id[leader], start[leader]
         # Known segments that follow each other are told as one, under a key that no other row has.
         at = np.flatnonzero(known)
-        follows = (np.diff(doc_id[at]) == 0) & (np.diff(version[at]) == 0) & (start[at][1:] == (start + count)[at][:-1])
+        steady = [np.diff(c[at]) == 0 for c in (doc_id, version, first_doc_id, first_start - start)]
+        follows = np.all(steady, axis=0) & (start[at][1:] == (start + count)[at][:-1])
         runs = np.flatnonzero(np.append(True, ~follows)[: len(at)])
         if len(at):
             count[at[runs]] = np.add.reduceat(count[at], runs)
             key[at] = mixed(doc_id[at].view(np.uint64) * np.uint64(FACTORS[0]) + start[at].astype(np.uint64))
         kept = np.append(np.flatnonzero(~known), at[runs])
-        columns = (key.view(np.int64), whole, doc_id, version, start, count, anchor, known)
-        return pa.RecordBatch.from_arrays([pa.array(c[kept].astype(t.to_pandas_dtype()), t) for c, t in zip(columns, kinds)], NAMES)
+        columns = (key.view(np.int64), whole, doc_id, version, start, count, anchor, first_doc_id, first_start)
+        unknown = [None] * 7 + [~known[kept]] * 2
+        return pa.RecordBatch.from_arrays([pa.array(c[kept].astype(t.to_pandas_dtype()), t, mask=m) for c, t, m in zip(columns, kinds, unknown)], NAMES)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -198,7 +203,7 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, span:
     return order, same
 
 
-MARK = "doc_id long, version int, start int, count int"
+MARK = "doc_id long, version int, start int, count int, first_doc_id long, first_start int"
 
 
 def sort_suffixes(rows: list[dict], span: int) -> pa.RecordBatch:
@@ -214,11 +219,17 @@ def sort_suffixes(rows: list[dict], span: int) -> pa.RecordBatch:
     group = np.cumsum(np.append(0, np.diff(key) != 0))[row] * WINDOWS + anchor[row] - inside
     by_group = np.argsort(group, kind="stable")
     order, same = suffix_order(data, at[by_group], group[by_group], span)
+    leader = np.empty(len(row), np.int64)
+    leader[by_group[order]] = by_group[order][np.maximum.accumulate(np.where(same, 0, np.arange(len(row))))]
     again = np.sort(by_group[order[same]])
-    begins = np.flatnonzero(np.append(True, (np.diff(again) != 1) | (np.diff(row[again]) != 0))[: len(again)])
-    first = again[begins]
-    columns = [column("doc_id")[row[first]], column("version")[row[first]], start[row[first]] + inside[first], np.diff(begins, append=len(again))]
-    return pa.RecordBatch.from_arrays([pa.array(c, t, safe=False) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))], ["doc_id", "version", "start", "count"])
+    # Windows that follow each other, and do so where they stood first, are told as one.
+    steps = [np.diff(x) for x in (again, row[again], leader[again], row[leader[again]])]
+    begins = np.flatnonzero(np.append(True, np.any([d != want for d, want in zip(steps, (1, 0, 1, 0))], axis=0))[: len(again)])
+    doc_id, version, place = column("doc_id")[row], column("version")[row], start[row] + inside
+    one, first = again[begins], leader[again[begins]]
+    columns = [doc_id[one], version[one], place[one], np.diff(begins, append=len(again)), doc_id[first], place[first]]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t, safe=False) for c, t in zip(columns, kinds)], [c.split()[0] for c in MARK.split(", ")])
 
 
 def repeated_in_groups(fetched: DataFrame, span: int) -> DataFrame:
@@ -260,17 +271,25 @@ def repeated_windows(fetched: DataFrame, span: int) -> DataFrame:
     rows = fetched.mapInArrow(find, "hash long, more long, doc_id long, version int, start int").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
     local = rows.withColumn("first", F.min(place).over(Window.partitionBy("hash", "more", "part")))
     leading = local.where(place == F.col("first")).withColumn("first", F.min(place).over(Window.partitionBy("hash", "more")))
-    return local.union(leading).where(place != F.col("first")).select("doc_id", "version", "start", F.lit(1).alias("count"))
+    again = local.union(leading).where(place != F.col("first"))
+    return again.select("doc_id", "version", "start", F.lit(1).alias("count"), F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
 
 
 def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
-    """``(doc_id, version, start, count)``: runs of windows that occur earlier, by the byte they start at."""
+    """``(doc_id, version, start, count, first_doc_id, first_start)``: runs of windows that stood earlier, and where.
+
+    ``docs`` has ``doc_id`` and ``text``, both known and the text binary;
+    ``start`` is the byte that the first window starts at. Of several earlier
+    places one is told, whose own windows are told in turn if they are repeats.
+    """
     place = F.struct("doc_id", "version", "start")
     by_key, equal = Window.partitionBy("key"), Window.partitionBy("key", "whole").orderBy("doc_id", "version", "start")
-    met = segment_rows(docs, span).withColumn("met", F.count(F.lit(1)).over(by_key)).where("known or met > 1")
-    found = stored(met.withColumn("nth", F.row_number().over(equal)).withColumn("again", place != F.first(place).over(equal)), "repeated-segments")
-    sure = found.where("known or again").select("doc_id", "version", "start", "count")
-    kinds = found.where("not known and nth = 1").withColumn("kinds", F.count(F.lit(1)).over(by_key)).where("kinds > 1")
+    known = F.col("first_doc_id").isNotNull()
+    met = segment_rows(docs, span).withColumn("met", F.count(F.lit(1)).over(by_key)).where(known | (F.col("met") > 1))
+    found = stored(met.withColumn("nth", F.row_number().over(equal)).withColumn("first", F.first(place).over(equal)), "repeated-segments")
+    earlier = [F.coalesce("first_doc_id", "first.doc_id").alias("first_doc_id"), F.coalesce("first_start", "first.start").alias("first_start")]
+    sure = found.where(known | (place != F.col("first"))).select("doc_id", "version", "start", "count", *earlier)
+    kinds = found.where(~known & (F.col("nth") == 1)).withColumn("kinds", F.count(F.lit(1)).over(by_key)).where("kinds > 1")
     wanted = kinds.groupBy("doc_id").agg(F.collect_list(F.struct("key", "version", "start", "count", "anchor", "kinds")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

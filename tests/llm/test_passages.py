@@ -71,3 +71,20 @@ def test_rows_of_one_document_and_empty_tables(spark):
     text = " ".join(made_up_words(80, 2))
     assert found(spark, [(1, text, ""), (1, text, "")]) == []
     assert found(spark, []) == []
+
+
+def test_every_shared_run_of_a_table_is_covered(spark, data_dir):
+    """Each run of 50 words that an earlier document holds lies within removed passages."""
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    words = {r.doc_id: (r.text or "").encode().lower().split() for r in docs.select("doc_id", "text").collect()}
+    removed: dict[int, set[int]] = {i: set() for i in words}
+    for r in passages.repeated_passages(docs).where("removed").collect():
+        removed[r.doc_id] |= set(range(r.passage, r.passage + r.words))
+    first: dict[tuple, int] = {}
+    shared = 0
+    for doc_id in sorted(words):
+        for at in range(len(words[doc_id]) - 49):
+            if first.setdefault(tuple(words[doc_id][at : at + 50]), doc_id) != doc_id:
+                shared += 1
+                assert removed[doc_id] >= set(range(at, at + 50))
+    assert shared > 100
