@@ -34,12 +34,14 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """``(doc_id, version, n_dropped, keep)`` for the documents that lose lines.
 
     A line with a key of at least ``min_chars`` characters stays only in the
-    smallest ``doc_id`` that holds it. ``keep`` maps the number of a 64-bit
-    word to its bits, bit i of word w standing for line 64 w + i; words that
-    keep all their lines are left out. ``version`` is the hash of the text, as
+    smallest ``doc_id`` that holds it. ``keep`` is an array of 64-bit words,
+    bit i of word w standing for line 64 w + i, and ends with the last word
+    that drops a line. ``version`` is the hash of the text, as
     rows that repeat a ``doc_id`` may differ.
     """
-    line = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(text_lines(F.col("text"))).alias("pos", "line"))
+    # Hashed before the lines are exploded, as Spark would hash the text for each line otherwise.
+    split = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), text_lines(F.col("text")).alias("lines"))
+    line = split.select("doc_id", "version", F.posexplode("lines").alias("pos", "line"))
     keyed = line.select("doc_id", "version", "pos", line_key(F.col("line")).alias("key")).where(F.char_length("key") >= min_chars)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")
     # 96 bits: two lines of a very large corpus do not meet by chance.
@@ -51,10 +53,12 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     dropped = local.where("doc_id > first").union(leading.where("doc_id > first"))
     bits = F.bit_or(F.expr(f"shiftleft(1L, pos % {WORD_BITS})"))
     words = dropped.groupBy("doc_id", "version", F.expr(f"pos div {WORD_BITS}").cast("int").alias("word")).agg(bits.alias("bits"))
-    return words.groupBy("doc_id", "version").agg(
-        F.sum(F.bit_count("bits")).alias("n_dropped"),
-        F.map_from_entries(F.collect_list(F.struct("word", F.bitwise_not("bits")))).alias("keep"),
+    held = words.groupBy("doc_id", "version").agg(
+        F.sum(F.bit_count("bits")).alias("n_dropped"), F.sort_array(F.collect_list(F.struct("word", F.bitwise_not("bits").alias("keep")))).alias("held")
     )
+    before = F.concat(F.array(F.lit(-1)), F.col("held.word"))
+    filled = F.zip_with("held", F.slice(before, F.lit(1), F.size("held")), lambda w, last: F.concat(F.array_repeat(F.lit(-1).cast("long"), w["word"] - last - 1), F.array(w["keep"])))
+    return held.select("doc_id", "version", "n_dropped", F.flatten(filled).alias("keep"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, counts: bool = False) -> DataFrame:
@@ -70,7 +74,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, counts: bool = Fal
     found = keep_bitmaps(docs, min_chars)
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("row_version"))
     both = rows.join(found, (F.col("doc.doc_id") == F.col("doc_id")) & (F.col("row_version") == F.col("version")), "left")
-    is_kept = lambda _, i: F.coalesce(F.getbit(F.try_element_at("keep", (i / WORD_BITS).cast("int")), i % WORD_BITS) == 1, F.lit(True))
+    is_kept = lambda _, i: F.coalesce(F.getbit(F.get("keep", (i / WORD_BITS).cast("int")), i % WORD_BITS) == 1, F.lit(True))
     text = F.col("doc.text")
     kept = F.when(F.col("keep").isNull(), text).otherwise(F.array_join(F.filter(text_lines(text), is_kept), "\n"))
     columns = {c: F.col("doc").getField(c) for c in docs.columns} | {"text": kept}
