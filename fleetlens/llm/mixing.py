@@ -1,25 +1,25 @@
 """Mixing a corpus to target weights: raking token counts to several marginals.
 
-Token counts of all combinations of the dimensions (say source, language and
-topic) are scaled to each dimension's target shares in turn, again and again,
-until all of them hold (iterative proportional fitting). The factor that a
-combination ends with, over the largest of these factors, is the probability
-of its documents, so the expected sample has the target shares and holds no
-document twice. The more a combination lacks, the smaller the sample is.
+A sample of a given size is to have each dimension's target shares (say of
+sources, languages and topics). Every value has a factor, a document's
+probability is the product of its values' factors or 1, whichever is less, and
+the factors of one dimension after the other are corrected until the shares hold
+(iterative proportional fitting with an upper bound).
+
+A value with fewer tokens than its target asks for keeps all of them, and the
+others share the rest. So a rare source costs the sample nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import stored
 
-# Sweeps over all dimensions in one job.
-SWEEPS = 3
+LARGEST_FACTOR = 1e12
 
 
 def topic_of(text: Column, markers: Mapping[str, str], other: str) -> Column:
@@ -29,78 +29,92 @@ def topic_of(text: Column, markers: Mapping[str, str], other: str) -> Column:
     return F.when(most["n"] > 0, most["name"]).otherwise(other)
 
 
-def target_share(dimension: str, target: Mapping[str, float] | float) -> Column:
-    """The target, up to a factor that all values share, from ``own``, a value's share of the tokens.
+def wanted_tokens(cells: DataFrame, dimension: str, target: Mapping[str, float] | float, size: float) -> DataFrame:
+    """``(dimension, wanted)``: how many of the ``size`` tokens of the sample each value is to have.
 
     A number is an exponent on the present shares: 0 makes all values equal, 1
     changes nothing. A mapping gives relative weights; values it doesn't name
-    keep their share.
+    keep their share. Values with less than their share give all they have.
     """
-    own = F.col("own")
-    if not isinstance(target, Mapping):
-        return F.pow(own, F.lit(float(target)))
-    named = F.try_element_at(F.create_map(*(F.lit(x) for pair in target.items() for x in pair)), F.col(dimension)).cast("double")
-    everything = Window.partitionBy()
-    free = F.sum(F.when(named.isNotNull(), own)).over(everything)
-    return F.when(named.isNull(), own).otherwise(named / F.sum(named).over(everything) * free)
-
-
-def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float], tolerance: float, max_jobs: int) -> DataFrame:
-    """``cells`` with a ``weight`` whose sums have the target shares of every dimension up to ``tolerance``.
-
-    ``reached`` has the shares that the values of a combination came to, one for each dimension.
+    own = stored(cells.groupBy(dimension).agg(F.sum("tokens").alias("own")), "marginal")
+    if isinstance(target, Mapping):
+        named = F.try_element_at(F.create_map(*(F.lit(x) for pair in target.items() for x in pair)), F.col(dimension)).cast("double")
+        sums = own.agg(F.sum(F.when(named.isNotNull(), F.col("own"))).alias("own"), F.sum(named).alias("weight")).first()
+        share = F.when(named.isNull(), F.col("own")).otherwise(named * F.lit((sums.own or 0) / (sums.weight or 1)))
+    else:
+        share = F.pow("own", F.lit(float(target)))
+    level, before = 0.0, None
+    while level != before:
+        # Values that have less than this level gives them are set; the others fill the rest of the sample.
+        full = F.col("own") <= share * level
+        rest = own.agg(F.sum(F.when(full, F.col("own"))).alias("full"), F.sum(F.when(~full, share)).alias("shares")).first()
+        before, level = level, (size - (rest.full or 0)) / rest.shares if rest.shares else level
+    return own.select(dimension, F.least("own", share * level).alias("wanted"))
+
+
+def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float], keep: float, tolerance: float, max_sweeps: int) -> DataFrame:
+    """``cells`` with the ``probability`` of their documents.
+
+    ``reached`` has the shares of the sample that the values of a cell come to, one for each dimension.
     """
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    state = cells.withColumn("weight", F.col("tokens").cast("double"))
-    for name, target in targets.items():
-        own = cells.groupBy(name).agg((F.sum("tokens") / F.lit(float(total or 1))).alias("own"))
-        share = own.withColumn("share", target_share(name, target))
-        norm = share.agg(F.sum("share")).first()[0]
-        state = state.join(share.select(name, (F.col("share") / F.lit(norm or 1.0)).alias(f"{name}_share")), name)
-    sums = {name: F.sum("weight").over(Window.partitionBy(name)) for name in targets}
-    state = stored(state, "cells")
-    for _ in range(max_jobs):
-        for _ in range(SWEEPS):
-            for name, found in sums.items():
-                state = state.withColumn("weight", F.col("weight") * F.col(f"{name}_share") * total / found)
-        off = reduce(F.greatest, [F.abs(found / total - F.col(f"{name}_share")) for name, found in sums.items()], F.lit(0.0)) if len(sums) > 1 else F.lit(0.0)
-        state = stored(state.withColumn("off", off), "cells")
-        if (state.agg(F.max("off")).first()[0] or 0) <= tolerance:
+    size = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    wanted = {name: wanted_tokens(cells, name, target, size) for name, target in targets.items()}
+    factors = {name: stored(w.select("*", F.lit(keep ** (1 / len(targets))).alias(f"{name}_factor")), "factors") for name, w in wanted.items()}
+
+    def sampled() -> DataFrame:
+        chance, joined = F.lit(1.0), cells
+        for name, table in factors.items():
+            joined, chance = joined.join(table.drop("wanted"), name), chance * F.col(f"{name}_factor")
+        return joined.select(*cells.columns, F.least(chance, F.lit(1.0)).alias("probability"))
+
+    for _ in range(max_sweeps):
+        off = 0.0
+        for name in targets:
+            factor, had = F.col(f"{name}_factor"), F.sum(F.col("tokens") * F.col("probability")).alias("had")
+            found = factors[name].join(sampled().groupBy(name).agg(had), name)
+            found = stored(found.select(name, "wanted", F.least(factor * F.col("wanted") / F.col("had"), F.lit(LARGEST_FACTOR)).alias(f"{name}_factor"), "had"), "factors")
+            off = max(off, found.agg(F.max(F.abs(F.col("had") - F.col("wanted")))).first()[0] or 0.0)
+            factors[name] = found.drop("had")
+        if off <= tolerance * size:
             break
-        state = state.drop("off")
-    return stored(state.select(*targets, "tokens", "weight", F.array(*(found / total for found in sums.values())).alias("reached")), "weights")
+    done = stored(sampled(), "probabilities")
+    total = done.agg(F.sum(F.col("tokens") * F.col("probability"))).first()[0] or 1.0
+    told = done
+    for name in targets:
+        share = F.sum(F.col("tokens") * F.col("probability")) / F.lit(total)
+        told = told.join(done.groupBy(name).agg(share.alias(f"{name}_reached")), name)
+    return told.select(*cells.columns, "probability", F.array(*(f"{name}_reached" for name in targets)).alias("reached"))
 
 
 def mix(
     docs: DataFrame,
     dimensions: Mapping[str, Column],
     targets: Mapping[str, Mapping[str, float] | float],
+    keep: float = 0.6,
     seed: int = 0,
     tolerance: float = 1e-4,
-    max_jobs: int = 4,
+    max_sweeps: int = 12,
 ) -> DataFrame:
     """``(doc, <dimensions>, tokens, probability, sampled, reached)`` for every row, with the row itself in the struct ``doc``.
 
-    ``dimensions`` are expressions over ``docs``; null values count as empty
-    text, which is a value like any other. Tokens are runs between white
-    space. A document is sampled if a hash of its ``doc_id`` (of its text, if
-    it has none) falls below its probability, so a repeated run takes the same
-    documents and repeated rows share their fate. Documents without tokens
-    weigh nothing: they get the probability of their combination, or 1 if the
-    combination has no tokens at all. If the targets contradict each other,
-    raking stops after ``max_jobs`` jobs with the nearest shares. ``reached``
-    has the share of the expected sample's tokens that the row's value has in
-    each dimension; it is null if the combination has no tokens.
+    The expected sample has the share ``keep`` of all tokens. ``dimensions``
+    are expressions over ``docs``; null values count as empty text, which is a
+    value like any other. Tokens are runs between white space. A document is
+    sampled if a hash of its ``doc_id`` (of its text, if it has none) falls
+    below its probability, so a repeated run takes the same documents and
+    repeated rows share their fate. Documents without tokens weigh nothing:
+    they get the probability of their combination, or 1 if the combination has
+    no tokens at all. If the targets contradict each other, raking stops after
+    ``max_sweeps`` with the shares it has. ``reached`` has the share of the
+    expected sample's tokens that the row's value has in each dimension; it is
+    null if the combination has no tokens.
     """
     tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long")
     keys = [F.coalesce(column.cast("string"), F.lit("")).alias(name) for name, column in dimensions.items()]
     rows = docs.select(F.struct("*").alias("doc"), *keys, tokens.alias("tokens"))
     cells = stored(rows.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "cells")
-    weights = rake(cells, {name: targets[name] for name in dimensions}, tolerance, max_jobs)
-    factors = weights.select(*dimensions, "reached", (F.col("weight") / F.col("tokens")).alias("factor"))
-    largest = factors.agg(F.max("factor")).first()[0] or 1.0
+    chances = stored(rake(cells, {name: targets[name] for name in dimensions}, keep, tolerance, max_sweeps).drop("tokens"), "chances")
     # 53 bits of the hash make a number from 0 up to 1.
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce(F.col("doc.doc_id").cast("long"), F.xxhash64("doc.text"))), 11) / F.lit(float(1 << 53))
-    chance = F.least(F.coalesce(F.col("factor") / F.lit(largest), F.lit(1.0)), F.lit(1.0))
-    joined = rows.join(factors, list(dimensions), "left")
-    return joined.select("doc", *dimensions, "tokens", chance.alias("probability"), (draw < chance).alias("sampled"), "reached")
+    joined = rows.join(chances, list(dimensions), "left").withColumn("probability", F.coalesce("probability", F.lit(1.0)))
+    return joined.select("doc", *dimensions, "tokens", "probability", (draw < F.col("probability")).alias("sampled"), "reached")
