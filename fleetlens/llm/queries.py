@@ -61,7 +61,7 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> Column:
     """Toxicity from 0 to 1 of the text column, learnt from the labels that are not held out."""
     open_labels = labels.where(~held_out() & F.col("toxic").isNotNull())
     prior = open_labels.agg(F.avg("toxic")).first()[0] or 0.0
-    model = toxicity.train(docs, open_labels.where("toxic = 1"), docs.where(~held_out()), prior)
+    model = toxicity.train(docs, open_labels.where("toxic = 1"), docs.where(~held_out()), prior, TOXIC_FROM)
     return toxicity.scorer(docs, model)("text")
 
 

@@ -33,6 +33,8 @@ CACHED_WORDS = 400_000
 TOXIC_EXAMPLES, UNLABELLED_EXAMPLES = 3_000, 9_000
 # Features of the classifier, and toxic examples that must hold one.
 FEATURES, LEAST_EXAMPLES = 512, 8
+# With few toxic examples the classifier gets this many features for each.
+FEATURES_PER_EXAMPLE = 2
 STEPS, RATE, SHRINK, BATCH = 400, 0.01, 1e-3, 1_024
 
 
@@ -106,12 +108,20 @@ def fit(examples: list[Iterable[int]], toxic: np.ndarray, features: int, prior:
     return weights[:-1], float(weights[-1])
 
 
-def train(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFrame, prior: float) -> Model:
+def bounded(rows: list[list[int]], weights: np.ndarray, bias: float, prior: float, cut: float) -> float:
+    """A bias no larger than ``bias`` with which at most the share ``prior`` of the unlabelled ``rows`` scores ``cut`` or more."""
+    reach = np.array([bias + sum(weights[i] for i in held) for held in rows])
+    return bias + min(0.0, float(np.log(cut / (1 - cut)) - np.quantile(reach, 1 - prior)) - 1e-9)
+
+
+def train(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFrame, prior: float, cut: float = 0.5) -> Model:
     """A model from the texts of ``docs`` named by two tables of ``doc_id``.
 
     ``prior`` is the share of toxic documents among the unlabelled ones. Of
     each table at most ``TOXIC_EXAMPLES`` and ``UNLABELLED_EXAMPLES`` documents
-    are read, picked by a hash of their id. Without examples of both kinds the
+    are read, picked by a hash of their id. No more of the unlabelled ones than
+    the prior allows get a score of ``cut`` or more, so that a model with few
+    toxic examples misses some rather than rejects clean text. Without examples of both kinds the
     model gives every text the prior.
     """
     pick = lambda ids, n, toxic: ids.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).withColumn("toxic", F.lit(toxic))
@@ -121,7 +131,7 @@ def train(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFrame, prio
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([sorted(text_features(t)) for t in texts.to_pylist()], pa.list_(pa.string()))
 
-    examples = docs.select("doc_id", "text").join(picked, "doc_id").select(F.monotonically_increasing_id().alias("example"), "toxic", features("text").alias("held"))
+    examples = docs.select("doc_id", "text").join(picked, "doc_id").select(F.monotonically_increasing_id().alias("example"), "doc_id", F.xxhash64("text").alias("version"), "toxic", features("text").alias("held"))
     examples = stored(examples, "toxicity-examples")
     sizes = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     if len(sizes) < 2 or not 0 < prior < 1:
@@ -131,11 +141,14 @@ def train(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFrame, prio
     counts = each.groupBy("feature").agg(F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("u"))
     share_p, share_u = (F.col("p") + 0.5) / sizes[True], (F.col("u") + 0.5) / sizes[False]
     telling = (share_p - share_u) * F.log(share_p / share_u)
-    chosen = [r.feature for r in counts.where(F.col("p") >= LEAST_EXAMPLES).orderBy(telling.desc(), "feature").limit(FEATURES).collect()]
+    chosen = [r.feature for r in counts.where(F.col("p") >= LEAST_EXAMPLES).orderBy(telling.desc(), "feature").limit(min(FEATURES, FEATURES_PER_EXAMPLE * sizes[True])).collect()]
     numbers = docs.sparkSession.createDataFrame([(f, i) for i, f in enumerate(chosen)], "feature string, number int")
     held = each.join(F.broadcast(numbers), "feature").groupBy("example").agg(F.collect_list("number").alias("held"))
-    rows = examples.select("example", "toxic").join(held, "example", "left").orderBy("example").collect()
-    weights, bias = fit([r.held or [] for r in rows], np.array([r.toxic for r in rows]), len(chosen), prior)
+    # In an order that doesn't depend on how the rows are partitioned.
+    rows = examples.drop("held").join(held, "example", "left").orderBy(F.xxhash64("doc_id"), "doc_id", "version", "toxic").collect()
+    numbered, toxic = [sorted(r.held or []) for r in rows], np.array([r.toxic for r in rows])
+    weights, bias = fit(numbered, toxic, len(chosen), prior)
+    bias = bounded([held for held, known in zip(numbered, toxic) if not known], weights, bias, prior, cut)
     return Model(dict(zip(chosen, weights.tolist())), bias)
 
 

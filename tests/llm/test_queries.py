@@ -143,6 +143,17 @@ def test_toxic_documents_on_held_out_labels(spark, data_dir):
     assert hit >= 0.9 * sum(t for _, t in pairs) and hit >= 0.8 * sum(p for p, _ in pairs)
 
 
+def test_toxic_documents_with_few_examples(spark, data_dir):
+    """With some 40 known toxic documents clean text is left alone, and partitioning doesn't matter."""
+    folder = f"{data_dir}/sf0.01"
+    found = {r.doc_id: r for r in queries.toxic_documents(spark, folder).collect()}
+    clean = [found[x["doc_id"]].predicted for x in table(folder, "labels") if x["toxic"] == 0 and found[x["doc_id"]].held_out]
+    assert sum(clean) <= len(clean) / 10
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet").repartition(n) for t, n in (("documents", 7), ("labels", 3)))
+    again = docs.select("doc_id", queries.toxicity_score(docs, labels).alias("score"))
+    assert {r.doc_id: r.score for r in again.collect()} == {i: r.score for i, r in found.items()}
+
+
 def test_every_query_takes_odd_tables(spark, data_dir):
     assert os.environ["TOKENIZER_DIR"]
     for query in (queries.repeated_passages, queries.nearest_vectors, queries.mixture, queries.toxic_documents):
