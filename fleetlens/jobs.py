@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans import facts, logs, models, route_days, streams, summary, words
+from fleetlens.plans import facts, logs, models, oversight, route_days, statements, streams, summary, words
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -76,6 +76,12 @@ def catalog() -> dict[str, Job]:
         "monthly_fleet_costs": facts.monthly_fleet_costs,
         "estimated_route_times": facts.estimated_route_times,
         "resent_route_days": facts.resent_route_days,
+        "terminal_outages": oversight.terminal_outages,
+        "doubtful_route_times": oversight.doubtful_route_times,
+        "route_weight_periods": oversight.route_weight_periods,
+        "route_groups": oversight.route_groups,
+        "monthly_price_statements": statements.monthly_price_statements,
+        "route_day_changes": streams.route_day_changes,
         "word_count": words.word_count,
         "stop_log_stream_ingest": streams.stop_log_stream_ingest,
         "route_day_totals_stream": streams.route_day_totals_stream,

@@ -7,9 +7,14 @@ the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.functions.parse import duration_minutes, to_number
+from fleetlens.operators.rollup import ROUTE_DAY
 from fleetlens.plans.common import STOP_LOG, TEXT_LINES
 from fleetlens.sources.io import read_table
 from fleetlens.sources.paths import fresh_dir
@@ -18,9 +23,9 @@ from fleetlens.streaming import jobs as st
 FILES_PER_BATCH = 2
 
 
-def _lines(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """A stream of ``line_id, value``; the pattern lets the file source take a single file, too."""
-    schema = read_table(spark, base_dir, table).select("line_id", "value").schema
+def _lines(spark: SparkSession, base_dir: str, table: str, columns: Sequence[str] = ("line_id", "value")) -> DataFrame:
+    """A stream of some columns; the pattern lets the file source take a single file, too."""
+    schema = read_table(spark, base_dir, table).select(*columns).schema
     return st.lines_stream(spark, f"{base_dir.rstrip('/')}/{table}.parque[t]", schema, FILES_PER_BATCH)
 
 
@@ -61,3 +66,40 @@ def weight_group_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts, kept up to date while note lines stream in."""
     return _current(spark, _lines(spark, base_dir, TEXT_LINES), st.run_word_count_stream, "stream-words", ["word"], "word string, count bigint")
+
+
+def changes(stop_days: DataFrame, summary_days: DataFrame) -> DataFrame:
+    """Each route-day's facts on every day that changed them, from what each day's arrivals added.
+
+    A late arrival changes the day it belongs to, so the order in which the
+    streams deliver doesn't matter.
+    """
+    days = stop_days.join(summary_days, [*ROUTE_DAY, "as_of"], "full")
+    so_far = Window.partitionBy(*ROUTE_DAY).orderBy("as_of")
+    known = days.select(
+        *ROUTE_DAY, "as_of", F.min("first").over(so_far)["vehicle_type"].alias("vehicle_type"),
+        *(F.sum(c).over(so_far).alias(c) for c in ("stops", "weight", "parcel_count")), F.max("newest").over(so_far).alias("newest"),
+    )
+    numbers = known.where("stops is not null").select(
+        *ROUTE_DAY, "as_of", "vehicle_type", "stops", "weight", "parcel_count",
+        to_number(F.col("newest.total_distance")).alias("total_distance"), to_number(F.col("newest.total_weight")).alias("total_weight"),
+        duration_minutes(F.col("newest.total_time")).alias("total_minutes"), to_number(F.col("newest.total_price")).alias("total_price"),
+    )
+    watched = F.struct("stops", "total_distance", "total_weight", "total_minutes", "total_price")
+    return numbers.withColumn("same", watched.eqNullSafe(F.lag(watched).over(so_far))).where("not same").drop("same")
+
+
+def route_day_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each route-day's facts changed from day to day, while log lines and summaries stream in."""
+    columns = "route string, stop_date string, as_of date"
+    stops = _current(
+        spark, _lines(spark, base_dir, STOP_LOG, ["line_id", "received_at", "value"]), st.run_stop_days_stream, "stream-stop-days", [*ROUTE_DAY, "as_of"],
+        f"{columns}, first struct<line_id:bigint,pos:int,vehicle_type:string>, stops bigint, weight double, parcel_count bigint",
+    )
+    cells = ["total_distance", "total_weight", "total_time", "total_price"]
+    run = lambda rows, out, progress: st.run_summary_days_stream(rows, cells, out, progress)
+    summaries = _current(
+        spark, _lines(spark, base_dir, "summary_deliveries", ["line_id", "received_at", *ROUTE_DAY, *cells]), run, "stream-summary-days", [*ROUTE_DAY, "as_of"],
+        f"{columns}, newest struct<line_id:bigint,{','.join(f'{c}:string' for c in cells)}>",
+    )
+    return changes(stops, summaries)

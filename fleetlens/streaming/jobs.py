@@ -189,3 +189,24 @@ def run_word_count_stream(
     """Keep word counts up to date."""
     agg = words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _run_updates(agg, table_dir, checkpoint_dir, available_now)
+
+
+def run_stop_days_stream(lines: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keep up to date what the lines that arrived on each day add to each route-day."""
+    stops = rec.parse_stops(lines, carry=["received_at"]).where(rec.is_stop())
+    agg = stops.groupBy(*ROUTE_DAY, F.to_date("received_at").alias("as_of")).agg(
+        F.min(F.struct("line_id", "pos", "vehicle_type")).alias("first"),
+        F.count(F.lit(1)).alias("stops"),
+        F.sum("weight").alias("weight"),
+        F.sum("parcel_count").alias("parcel_count"),
+    )
+    return _run_updates(agg, table_dir, checkpoint_dir, available_now)
+
+
+def run_summary_days_stream(
+    deliveries: DataFrame, cells: Sequence[str], table_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep up to date the newest summary of each route-day that arrived on each day."""
+    named = deliveries.where("route is not null and stop_date is not null")
+    agg = named.groupBy(*ROUTE_DAY, F.to_date("received_at").alias("as_of")).agg(F.max(F.struct("line_id", *cells)).alias("newest"))
+    return _run_updates(agg, table_dir, checkpoint_dir, available_now)
