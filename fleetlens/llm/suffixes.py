@@ -32,10 +32,10 @@ from fleetlens.llm.tables import stored
 # Windows that can share an anchor.
 WINDOWS = 61
 # Bytes hashed at a time; longer texts are taken in pieces.
-PIECE = 1 << 20
+PIECE = 1 << 18
 # Segments compared before they leave a map task, and bytes of segments sorted at a time.
-BLOCK_SEGMENTS, SORTED_BYTES = 1 << 20, 1 << 21
-MANY = 4096
+BLOCK_SEGMENTS, SORTED_BYTES = 1 << 18, 1 << 20
+MANY = 2048
 PARTS = 64
 FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
