@@ -32,6 +32,8 @@ from fleetlens.llm.tables import stored, tiles
 BANDS, BAND_ROWS = 8, 3
 SEED = 11
 TILE_ROWS = 1024
+# Documents whose paragraphs are told at a time.
+BLOCK_ROWS = 500
 # Bytes that stand for a word where texts are searched for shared runs.
 WORD_BYTES = 4
 # An odd factor has an inverse modulo 2^64.
@@ -85,7 +87,7 @@ def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
     factors[0] |= np.uint64(1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, BLOCK_ROWS) for whole in batches for at in range(0, whole.num_rows, BLOCK_ROWS)):
             counts, starts, sizes, contents, bands = [], [], [], [], []
             for text in batch.column(1):
                 lines = [line.split() for line in (text.as_py() or b"").lower().split(b"\n")]
@@ -106,19 +108,15 @@ def passages(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
     return rows.mapInArrow(find, "doc_id long, passage int, words int, content binary, bands array<long>")
 
 
-def word_codes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` with 4 bytes in place of every word, A-Z counting as lower case."""
-
-    @F.arrow_udf("binary")
-    def code(texts: pa.Array) -> pa.Array:
-        return pa.array([b"".join([xxhash.xxh32_digest(w) for w in (t.as_py() or b"").lower().split()]) for t in texts], pa.binary())
-
-    return docs.select(F.col("doc_id").cast("long"), code(F.col("text").cast("binary")).alias("text"))
+def word_codes(text: bytes) -> bytes:
+    """4 bytes in place of every word, A-Z counting as lower case."""
+    return b"".join([xxhash.xxh32_digest(word) for word in text.lower().split()])
 
 
 def shared_runs(docs: DataFrame, run_words: int) -> DataFrame:
     """``(doc_id, passage, words, first_doc_id, first_passage, removed)`` for the runs that an earlier document holds too."""
-    found = repeated_ranges(word_codes(docs), WORD_BYTES * run_words).where("doc_id != first_doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    found = repeated_ranges(texts, WORD_BYTES * run_words, word_codes).where("doc_id != first_doc_id")
     # A range may begin or end inside a word where codes have some bytes in common by chance.
     begin, end = F.ceil(F.col("start") / WORD_BYTES), F.floor((F.col("start") + F.col("count") - 1) / WORD_BYTES) + run_words
     shift = F.expr(f"(start - first_start) div {WORD_BYTES}")

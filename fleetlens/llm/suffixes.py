@@ -18,7 +18,7 @@ task; hashes of its single windows are compared by Spark instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -85,7 +85,7 @@ SEGMENT = "key long, whole int, doc_id long, version int, start int, count int,
 NAMES = [c.split()[0] for c in SEGMENT.split(", ")]
 
 
-def segment_rows(docs: DataFrame, span: int) -> DataFrame:
+def segment_rows(docs: DataFrame, span: int, code: Callable[[bytes], bytes]) -> DataFrame:
     """All segments; those that stood earlier in the same block of documents have ``first_doc_id`` and ``first_start``."""
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
 
@@ -117,7 +117,7 @@ def segment_rows(docs: DataFrame, span: int) -> DataFrame:
         found, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or b""
+                text = code(text.as_py() or b"")
                 for key, whole, start, count, anchor in segments(text, span):
                     same = lambda value, kind: np.full(len(key), value, kind)
                     found.append((key, whole.astype(np.uint32).view(np.int32), same(doc_id, np.int64), same(version_of(text), np.int32), start, count, anchor))
@@ -136,13 +136,13 @@ def version_of(text: bytes) -> int:
     return crc32(text) >> 8
 
 
-def packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame, code: Callable[[bytes], bytes] = bytes) -> DataFrame:
     """``(doc_id, packed)``: the texts compressed, as they are shuffled whole."""
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
         press = zstandard.ZstdCompressor()
-        return pa.array([press.compress(t.as_py() or b"") for t in texts], pa.binary())
+        return pa.array([press.compress(code(t.as_py() or b"")) for t in texts], pa.binary())
 
     return docs.select("doc_id", pack("text").alias("packed"))
 
@@ -275,17 +275,18 @@ def repeated_windows(fetched: DataFrame, span: int) -> DataFrame:
     return again.select("doc_id", "version", "start", F.lit(1).alias("count"), F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
 
 
-def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
+def repeated_ranges(docs: DataFrame, span: int, code: Callable[[bytes], bytes] = bytes) -> DataFrame:
     """``(doc_id, version, start, count, first_doc_id, first_start)``: runs of windows that stood earlier, and where.
 
-    ``docs`` has ``doc_id`` and ``text``, both known and the text binary;
-    ``start`` is the byte that the first window starts at. Of several earlier
+    ``docs`` has a known ``doc_id`` and a binary ``text``, and ``code`` turns
+    texts into the bytes that are searched. ``start`` is the byte that the
+    first window starts at. Of several earlier
     places one is told, whose own windows are told in turn if they are repeats.
     """
     place = F.struct("doc_id", "version", "start")
     by_key, equal = Window.partitionBy("key"), Window.partitionBy("key", "whole").orderBy("doc_id", "version", "start")
     known = F.col("first_doc_id").isNotNull()
-    met = segment_rows(docs, span).withColumn("met", F.count(F.lit(1)).over(by_key)).where(known | (F.col("met") > 1))
+    met = segment_rows(docs, span, code).withColumn("met", F.count(F.lit(1)).over(by_key)).where(known | (F.col("met") > 1))
     found = stored(met.withColumn("nth", F.row_number().over(equal)).withColumn("first", F.first(place).over(equal)), "repeated-segments")
     earlier = [F.coalesce("first_doc_id", "first.doc_id").alias("first_doc_id"), F.coalesce("first_start", "first.start").alias("first_start")]
     sure = found.where(known | (place != F.col("first"))).select("doc_id", "version", "start", "count", *earlier)
@@ -305,7 +306,7 @@ def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(pa.array([r[n] for r in rows], t) for n, t in zip(names, types)), pa.array([r["bytes"] for r in rows], pa.binary())], [*names, "bytes"])
 
     schema = "key long, doc_id long, version int, start int, count int, anchor int, kinds long, bytes binary"
-    fetched = stored(packed(docs).join(wanted, "doc_id").select("doc_id", "packed", "wanted").mapInArrow(cut, schema), "segment-texts")
+    fetched = stored(packed(docs, code).join(wanted, "doc_id").select("doc_id", "packed", "wanted").mapInArrow(cut, schema), "segment-texts")
     few = repeated_in_groups(fetched.where(F.col("kinds") <= MANY), span)
     return sure.union(few).union(repeated_windows(fetched.where(F.col("kinds") > MANY), span))
 
