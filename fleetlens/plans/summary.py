@@ -70,7 +70,7 @@ def route_summary_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def route_summary_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route-days on two or more summary rows, with rows and distinct versions.
 
-    One shuffle: rows are counted per full row first, so identical copies
+    Two shuffles: rows are counted per full row first, so identical copies
     collapse map-side, then versions and rows are summed per route-day.
     """
     s = route_summary(spark, base_dir).where(F.col("route").isNotNull() & F.col("stop_date").isNotNull())
