@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.sources.paths import fresh_dir
 
+# A table of keys with this many rows is small enough for every executor.
+FEW_KEYS = 100_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder that all machines share and read it back.
@@ -27,7 +30,15 @@ def tiles(df: DataFrame, keys: list[str], spread_by: str, columns: list[str], ro
     dealt to tiles by the hash of ``spread_by``, which should be unique, so a
     key that holds most of the rows gives many tiles of the usual size. ``df``
     is read twice.
+
+    Only keys with several tiles are looked up, at most one for every ``rows``
+    rows. While they are few, all executors get them and rows needn't meet by
+    key before they are dealt.
     """
     sizes = df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / rows).alias("tiles"))
-    dealt = df.join(sizes, keys).withColumn("tile", F.pmod(F.xxhash64(spread_by), F.col("tiles")))
+    large = stored(sizes.where("tiles > 1"), "large-keys")
+    if large.count() <= FEW_KEYS:
+        large = F.broadcast(large)
+    counted = df.join(large, keys, "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+    dealt = counted.withColumn("tile", F.pmod(F.xxhash64(spread_by), F.col("tiles")))
     return dealt.groupBy(*keys, "tile", "tiles").agg(F.collect_list(F.struct(*columns)).alias("members"))
