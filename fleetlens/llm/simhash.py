@@ -83,9 +83,14 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     packed = stored(tiles(distinct.select("fingerprint", cell.alias("cell")), ["cell"], "fingerprint", ["fingerprint"], TILE_ROWS), "tiles")
     steps = [d for d in product(range(-max_bits, max_bits + 1), repeat=len(QUARTERS)) if sum(map(abs, d)) <= max_bits and d >= (0,) * len(d)]
     near = F.array([F.col("cell") + sum(x << CELL_BITS * i for i, x in enumerate(d)) for d in steps])
-    left = packed.select(F.explode(near).alias("other"), "cell", "tile", F.col("members.fingerprint").alias("a"))
+    # Every pair of tiles is a key of its own, so a cell with many tiles is compared in many tasks.
+    cells = packed.select("cell", "tiles").distinct()
+    met = cells.select("cell", F.explode(near).alias("other")).join(cells.select(F.col("cell").alias("other"), F.col("tiles").alias("others")), "other")
+    partners = met.groupBy("cell").agg(F.collect_list(F.struct("other", "others")).alias("partners"))
+    left = packed.join(partners, "cell").select("cell", "tile", F.col("members.fingerprint").alias("a"), F.explode("partners").alias("partner"))
+    left = left.select("cell", "tile", "a", "partner.other", F.explode(F.sequence(F.lit(0), F.col("partner.others") - 1)).alias("other_tile"))
     right = packed.select(F.col("cell").alias("other"), F.col("tile").alias("other_tile"), F.col("members.fingerprint").alias("b"))
-    pairs = left.join(right, "other").where("cell != other or tile <= other_tile")
+    pairs = left.where("cell != other or tile <= other_tile").join(right, ["other", "other_tile"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
