@@ -28,6 +28,8 @@ TABLES = 4
 PROBES = 24
 SEED = 20
 INDEX_TILE, QUERY_TILE = 8192, 1024
+# Tiles of either kind that meet in one task.
+BLOCK_TILES = 16
 # More than what a matrix product can err in a cosine.
 ROUNDING = 1e-9
 
@@ -59,7 +61,7 @@ def filed(vectors: DataFrame, tables: int, probes: int | None) -> DataFrame:
                 rows = batch.filter(pa.array(lengths == dim))
                 matrix = rows.column(1).flatten().to_numpy().reshape(-1, dim)
                 for table in range(tables):
-                    reach = signed_axes(matrix, table)
+                    reach = signed_axes(scaled(matrix), table)
                     width = reach.shape[1]
                     nearest = np.argsort(-reach, axis=1, kind="stable")[:, :probes]
                     took = rows.take(pa.array(np.repeat(np.arange(len(matrix)), nearest.shape[1])))
@@ -69,6 +71,11 @@ def filed(vectors: DataFrame, tables: int, probes: int | None) -> DataFrame:
     return vectors.mapInArrow(place, "dim int, place int, vec_id long, embedding array<double>")
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors in the same directions whose squares neither overflow nor vanish; a power of 2 changes no digit."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def rank(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` rows with the largest cosine, ties to smaller ids; ``near`` has the cosines up to rounding."""
     if len(near) > k:
@@ -80,18 +87,33 @@ def rank(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, near:
     return ids[best], scores[best]
 
 
+def meeting(held: DataFrame, asked: DataFrame) -> DataFrame:
+    """``(a, b)``: every tile of vectors with every tile of queries at the same place.
+
+    A place with many tiles is cut into blocks, and each pair of blocks meets by itself.
+    """
+    place, block = ["dim", "place"], F.floor(F.col("tile") / BLOCK_TILES)
+
+    def copies(own: DataFrame, other: DataFrame, names: list[str], members: str) -> DataFrame:
+        blocks = other.select(*place, F.ceil(F.col("tiles") / BLOCK_TILES).alias("blocks")).distinct()  # one row a place
+        each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+        return own.join(blocks, place).select(*place, block.alias(names[0]), each.alias(names[1]), F.col("members").alias(members))
+
+    left, right = copies(held, asked, ["block", "other"], "a"), copies(asked, held, ["other", "block"], "b")
+    return left.join(right, [*place, "block", "other"]).select("a", "b")
+
+
 def search(index: DataFrame, queries: DataFrame, k: int, tables: int, probes: int | None) -> DataFrame:
     """``(query_id, vec_id, score)``: the ``k`` nearest found in each place that a query looks in."""
     columns = ["vec_id", "embedding"]
     held = tiles(stored(filed(index, tables, 1), "index"), ["dim", "place"], "vec_id", columns, INDEX_TILE)
     asked = tiles(stored(filed(queries, tables, probes), "probes"), ["dim", "place"], "vec_id", columns, QUERY_TILE)
-    met = held.select("dim", "place", F.col("members").alias("a")).join(asked.select("dim", "place", F.col("members").alias("b")), ["dim", "place"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k_row in range(batch.num_rows):
                 (ids, vectors), (query_ids, asking) = (
-                    (x.field("vec_id").to_numpy(), x.field("embedding").flatten().to_numpy().reshape(len(x), -1)) for x in (batch.column(c)[k_row].values for c in (0, 1))
+                    (x.field("vec_id").to_numpy(), scaled(x.field("embedding").flatten().to_numpy().reshape(len(x), -1))) for x in (batch.column(c)[k_row].values for c in (0, 1))
                 )
                 unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
                 near = asking @ unit.T / np.linalg.norm(asking, axis=1, keepdims=True)
@@ -102,7 +124,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, tables: int, probes: in
                     out.append((np.full(len(found), query_ids[q]), found, scores))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "vec_id", "score"])
 
-    return met.select("a", "b").mapInArrow(compare, "query_id long, vec_id long, score double")
+    return meeting(held, asked).mapInArrow(compare, "query_id long, vec_id long, score double")
 
 
 def best(found: DataFrame, k: int) -> DataFrame:
