@@ -201,7 +201,8 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float
     candidates = distinct.drop("bands").join(members.select("node").distinct(), "node")
     compared = members.join(shingles_of(docs, candidates, shingle_words), "node")
     packed = stored(tiles(stored(compared, "bucket-shingles"), ["band", "key"], "node", ["node", "shingles"], TILE_ROWS), "tiles")
-    left = packed.select("band", "key", "tile", F.col("members").alias("a"))
+    # Every pair of tiles is a key of its own, so a common band is compared in many tasks.
+    left = packed.select("band", "key", "tile", F.col("members").alias("a"), F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("other"))
     right = packed.select("band", "key", F.col("tile").alias("other"), F.col("members").alias("b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +210,7 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, threshold: float
             links = [link for same, a, b in zip(*batch.columns) for link in similar(a.values, b.values, threshold, same.as_py())]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    met = left.join(right, ["band", "key"]).where("tile <= other").select((F.col("tile") == F.col("other")).alias("same"), "a", "b")
+    met = left.join(right, ["band", "key", "other"]).select((F.col("tile") == F.col("other")).alias("same"), "a", "b")
     groups = components(met.mapInArrow(compare, "a long, b long"))
     named = distinct.drop("bands").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ends = named.groupBy("component").agg(F.min("first").alias("group_first"), F.max("last").alias("group_last")).where("group_first != group_last")
