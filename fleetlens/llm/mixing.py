@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import stored
 
-LARGEST_FACTOR = 1e12
+LARGEST_PRODUCT = 1e12
 
 
 def topic_of(text: Column, markers: Mapping[str, str], other: str) -> Column:
@@ -59,25 +59,19 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float], k
     """
     size = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     wanted = {name: wanted_tokens(cells, name, target, size) for name, target in targets.items()}
-    factors = {name: stored(w.select("*", F.lit(keep ** (1 / len(targets))).alias(f"{name}_factor")), "factors") for name, w in wanted.items()}
-
-    def sampled() -> DataFrame:
-        chance, joined = F.lit(1.0), cells
-        for name, table in factors.items():
-            joined, chance = joined.join(table.drop("wanted"), name), chance * F.col(f"{name}_factor")
-        return joined.select(*cells.columns, F.least(chance, F.lit(1.0)).alias("probability"))
-
+    # The product of a cell's factors, and by how many tokens one of its values missed its target in this sweep.
+    raked = cells.withColumn("product", F.lit(float(keep)))
+    probability = F.least("product", F.lit(1.0))
     for _ in range(max_sweeps):
-        off = 0.0
-        for name in targets:
-            factor, had = F.col(f"{name}_factor"), F.sum(F.col("tokens") * F.col("probability")).alias("had")
-            found = factors[name].join(sampled().groupBy(name).agg(had), name)
-            found = stored(found.select(name, "wanted", F.least(factor * F.col("wanted") / F.col("had"), F.lit(LARGEST_FACTOR)).alias(f"{name}_factor"), "had"), "factors")
-            off = max(off, found.agg(F.max(F.abs(F.col("had") - F.col("wanted")))).first()[0] or 0.0)
-            factors[name] = found.drop("had")
-        if off <= tolerance * size:
+        raked = raked.withColumn("missed", F.lit(0.0))
+        for name, table in wanted.items():
+            had = raked.groupBy(name).agg(F.sum(F.col("tokens") * probability).alias("had")).join(table, name)
+            change = had.select(name, (F.col("wanted") / F.col("had")).alias("change"), F.abs(F.col("had") - F.col("wanted")).alias("off"))
+            product = F.least(F.col("product") * F.col("change"), F.lit(LARGEST_PRODUCT)).alias("product")
+            raked = stored(raked.join(change, name).select(*cells.columns, product, F.greatest("missed", "off").alias("missed")), "raked")
+        if (raked.agg(F.max("missed")).first()[0] or 0.0) <= tolerance * size:
             break
-    done = stored(sampled(), "probabilities")
+    done = raked.select(*cells.columns, probability.alias("probability"))
     total = done.agg(F.sum(F.col("tokens") * F.col("probability"))).first()[0] or 1.0
     told = done
     for name in targets:
