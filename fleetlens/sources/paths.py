@@ -19,8 +19,8 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A session in local mode that names none gets a new temporary folder,
-    recorded in the session so later jobs use the same one. Any other
+    A session in local mode that names none gets a new temporary folder as its
+    checkpoint folder, so later jobs use the same one. Any other
     session must name one: a cluster job needs a folder every executor can
     reach, and a machine-local default would silently break it.
     """
@@ -28,8 +28,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="fleetlens-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        # The setting itself can't be changed once the session runs.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share"
