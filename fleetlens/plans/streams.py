@@ -1,7 +1,7 @@
 """The stop log and the notes read as streams, each run until all present files are in.
 
 A table is streamed as it lies there, a single parquet file or a folder of
-them, a few files per micro-batch. Output and progress go to new folders below
+them, in micro-batches limited by size. Output and progress go to new folders below
 the session's checkpoint folder.
 """
 
@@ -20,13 +20,14 @@ from fleetlens.sources.io import read_table
 from fleetlens.sources.paths import fresh_dir
 from fleetlens.streaming import jobs as st
 
-FILES_PER_BATCH = 2
+# Large enough to keep a cluster busy: each batch has fixed costs, whatever it reads.
+BYTES_PER_BATCH = 1 << 30
 
 
 def _lines(spark: SparkSession, base_dir: str, table: str, columns: Sequence[str] = ("line_id", "value")) -> DataFrame:
     """A stream of some columns; the pattern lets the file source take a single file, too."""
     schema = read_table(spark, base_dir, table).select(*columns).schema
-    return st.lines_stream(spark, f"{base_dir.rstrip('/')}/{table}.parque[t]", schema, FILES_PER_BATCH)
+    return st.lines_stream(spark, f"{base_dir.rstrip('/')}/{table}.parque[t]", schema, max_bytes_per_trigger=BYTES_PER_BATCH)
 
 
 def _finish(query: StreamingQuery) -> None:
