@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.plans import facts, streams
+from fleetlens.plans import facts, streams, words
 
 from tests.fixtures import STOP_LINES, SUMMARY_ROWS, SUMMARY_SCHEMA
 from tests.helpers import same_rows
@@ -43,3 +43,17 @@ def test_route_day_changes(spark, many_files, batches):
     newest = changes.groupBy("route", "stop_date").agg(F.max_by(F.struct(*facts_now), "as_of").alias("now")).select("route", "stop_date", "now.*")
     ok, why = same_rows(newest.collect(), facts.route_day_facts(spark, many_files).select("route", "stop_date", *facts_now).collect())
     assert ok, why
+
+
+@pytest.mark.parametrize(
+    "stream, whole",
+    [
+        (streams.word_count_stream, words.word_count),
+    ],
+)
+def test_streams_of_one_table(spark, many_files, batches, stream, whole):
+    got = stream(spark, many_files)
+    assert batches() == [1]
+    want = whole(spark, many_files)
+    ok, why = same_rows(got.select(want.columns).collect(), want.collect())
+    assert ok, why
