@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.plans import facts, route_days, streams, words
+from fleetlens.plans import facts, logs, route_days, streams, words
 
 from tests.fixtures import STOP_LINES, SUMMARY_ROWS, SUMMARY_SCHEMA
 from tests.helpers import same_rows
@@ -50,6 +50,7 @@ def test_route_day_changes(spark, many_files, batches):
     [
         (streams.word_count_stream, words.word_count),
         (streams.route_day_totals_stream, route_days.route_day_weight_totals),
+        (streams.weight_group_stats_stream, logs.weight_group_stats),
     ],
 )
 def test_streams_of_one_table(spark, many_files, batches, stream, whole):
