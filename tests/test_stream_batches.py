@@ -51,6 +51,7 @@ def test_route_day_changes(spark, many_files, batches):
         (streams.word_count_stream, words.word_count),
         (streams.route_day_totals_stream, route_days.route_day_weight_totals),
         (streams.weight_group_stats_stream, logs.weight_group_stats),
+        (streams.stop_log_stream_ingest, logs.ingest_route_stops),
     ],
 )
 def test_streams_of_one_table(spark, many_files, batches, stream, whole):
