@@ -126,8 +126,10 @@ def token_file_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "token-files")
     docs = read_table(spark, base_dir, "documents")
     token_files.write_token_files(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, folder=folder, width=2)
-    found = token_files.read_token_files(spark, folder)
-    return found.select("doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), token_files.ids_crc32("token_ids").alias("ids_crc32"))
+    # Packed ids are digested without a second Python worker for each task.
+    found = token_files.read_token_files(spark, folder, packed=True)
+    n_tokens = F.expr("octet_length(token_ids) div 4")
+    return found.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
 
 
 def periodic_documents(docs: DataFrame) -> DataFrame:

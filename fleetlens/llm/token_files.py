@@ -21,7 +21,6 @@ import os
 import re
 import unicodedata
 import uuid
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,7 +34,6 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from fleetlens.llm.byte_pairs import SPACE, Recent, byte_letters
@@ -171,8 +169,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     (target / "index.json").write_text(json.dumps({"width": width, "parts": parts}))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per stored document: ``doc_id``, ``start`` (ids of all documents before it), ``token_ids``."""
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """One row per stored document: ``doc_id``, ``start`` (ids of all documents before it), ``token_ids``.
+
+    With ``packed`` the ids of a document are one binary value of little-endian
+    unsigned 32-bit integers, which Spark's own functions can measure and digest.
+    """
     target = mounted(folder)
     index = json.loads((target / "index.json").read_text())
     kind = np.dtype(f"<u{index['width']}")
@@ -186,23 +188,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             while a < len(ends):
                 b = max(a + 1, int(np.searchsorted(ends, first + READ_TOKENS, "right")))
                 at = np.concatenate([[first], ends[a:b].astype(np.int64)])
-                found, these = np.array(doc_ids[a:b]), ids[first : at[-1]].astype(np.int32)
+                found, these = np.array(doc_ids[a:b]), ids[first : at[-1]].astype("<i4")
+                if packed:
+                    token_ids = pa.Array.from_buffers(pa.large_binary(), b - a, [None, pa.py_buffer((at - first) * 4), pa.py_buffer(these)]).cast(pa.binary())
+                else:
+                    token_ids = pa.ListArray.from_arrays((at - first).astype(np.int32), these)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(found, mask=found == NO_ID),
-                        pa.array(at[:-1] + part["start"]),
-                        pa.ListArray.from_arrays((at - first).astype(np.int32), these),
-                    ],
-                    ["doc_id", "start", "token_ids"],
+                    [pa.array(found, mask=found == NO_ID), pa.array(at[:-1] + part["start"]), token_ids], ["doc_id", "start", "token_ids"]
                 )
                 a, first = b, int(at[-1])
 
     parts = spark.createDataFrame([(p["part"], p["start"]) for p in index["parts"]], "part string, start long")
     spread = parts.repartition(max(1, len(index["parts"])), "part")
-    return spread.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
-
-
-@F.arrow_udf(LongType())
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """CRC-32 of token ids written as little-endian unsigned 32-bit integers."""
-    return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4").tobytes()) for row in ids], pa.int64())
+    return spread.mapInArrow(read, f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -19,3 +20,21 @@ def test_blocks_of_texts(monkeypatch, texts, size):
     tokenizer, own = Tokenizer.from_file(file), token_files.load(open(file).read())
     got = [ids.tolist() for block in token_files.blocks(pa.array(texts, pa.string())) for ids in own.encode(block)]
     assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_ids_read_back_as_numbers_and_packed(spark, tmp_path):
+    # Made-up texts, one without an id.
+    docs = spark.createDataFrame([*enumerate(TEXTS), (None, "one two")], "doc_id long, text string")
+    folder = str(tmp_path / "ids")
+    token_files.write_token_files(docs, queries.tokenizer_file("word_bpe_49k.json"), end_id=1, folder=folder, width=2)
+    listed = {(r.doc_id, r.start, tuple(r.token_ids)) for r in token_files.read_token_files(spark, folder).collect()}
+    packed = token_files.read_token_files(spark, folder, packed=True).collect()
+    assert len(listed) == len(packed) == len(TEXTS) + 1
+    assert {(r.doc_id, r.start, tuple(np.frombuffer(r.token_ids, "<u4").tolist())) for r in packed} == listed
+
+
+def test_files_are_digested_by_one_python_worker_a_task(spark, tmp_path):
+    # Made-up texts.
+    spark.createDataFrame([*enumerate(TEXTS)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    plan = queries.token_file_documents(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
