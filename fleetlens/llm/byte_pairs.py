@@ -21,6 +21,8 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 
@@ -105,11 +107,15 @@ class BytePairs:
             self.merges[pair] = rank
             if self.ranks[whole] < 0:
                 self.parts[whole], self.ranks[whole] = pair, rank
-        self.borders: dict[tuple[int, int], bool] = {}
-        self.coded = Recent(CACHED)
+        self.forget()
         strings = sorted(self.special, key=len, reverse=True)
         self.at_special = re.compile("(" + "|".join(map(re.escape, strings)) + ")") if strings else None
 
+    def forget(self) -> None:
+        """Start with empty caches."""
+        self.borders: dict[tuple[int, int], bool] = {}
+        self.coded = Recent(CACHED)
+
     def keeps_border(self, left: int, right: int) -> bool:
         """Whether merging the bytes of ``left`` then ``right`` ends in exactly these two tokens.
 
@@ -216,6 +222,21 @@ def load(model: str) -> BytePairs:
     return BytePairs(model)
 
 
+@contextmanager
+def of_task(model: str) -> Iterator[BytePairs]:
+    """The vocabulary for one task.
+
+    Worker processes outlive their tasks and go on to other work, so the
+    caches, which grow larger than the vocabulary, go when the task ends.
+    """
+    codec = load(model)
+    try:
+        yield codec
+    finally:
+        codec.forget()
+        pa.default_memory_pool().release_unused()
+
+
 def ids_array(coded: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, coded)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(coded) if coded else [], pa.int32()))
@@ -231,9 +252,10 @@ def encoder(spark: SparkSession, tokenizer_file: str):
     model = spark.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = load(model.value)
-        return ids_array([codec.encode(text or "") for text in texts.to_pylist()])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with of_task(model.value) as codec:
+            for texts in batches:
+                yield ids_array([codec.encode(text.as_py() or "") for text in texts])
 
     return encode
 
@@ -246,10 +268,11 @@ def round_trip(spark: SparkSession, tokenizer_file: str):
     model = spark.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     @F.arrow_udf("token_ids array<int>, decoded string")
-    def encode_and_decode(texts: pa.Array) -> pa.Array:
-        codec = load(model.value)
-        coded = [codec.encode(text or "") for text in texts.to_pylist()]
-        return pa.StructArray.from_arrays([ids_array(coded), pa.array(map(codec.decode, coded), pa.string())], ["token_ids", "decoded"])
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with of_task(model.value) as codec:
+            for texts in batches:
+                coded = [codec.encode(text.as_py() or "") for text in texts]
+                yield pa.StructArray.from_arrays([ids_array(coded), pa.array(map(codec.decode, coded), pa.string())], ["token_ids", "decoded"])
 
     return encode_and_decode
 

@@ -48,6 +48,12 @@ def text_features(text: str | None) -> set[str]:
     return {f for word in set(WORD.findall((text or "").lower())) for f in word_features(word)}
 
 
+def features_array(texts: pa.Array) -> pa.Array:
+    """The sorted features of each text, packed text by text: as Python strings, those of a whole batch take many times its size."""
+    kind = pa.list_(pa.string())
+    return pa.concat_arrays([pa.array([], kind), *(pa.array([sorted(text_features(t.as_py()))], kind) for t in texts)])
+
+
 @dataclass
 class Model:
     """Weights by feature; a text's score is the logistic function of bias and weights of what it holds."""
@@ -127,10 +133,7 @@ def train(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFrame, prio
     pick = lambda ids, n, toxic: ids.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).withColumn("toxic", F.lit(toxic))
     picked = pick(toxic_ids, TOXIC_EXAMPLES, True).union(pick(unlabelled_ids, UNLABELLED_EXAMPLES, False))
 
-    @F.arrow_udf("array<string>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(text_features(t)) for t in texts.to_pylist()], pa.list_(pa.string()))
-
+    features = F.arrow_udf(features_array, "array<string>")
     examples = docs.select("doc_id", "text").join(picked, "doc_id").select(F.monotonically_increasing_id().alias("example"), "doc_id", F.xxhash64("text").alias("version"), "toxic", features("text").alias("held"))
     examples = stored(examples, "toxicity-examples")
     sizes = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}

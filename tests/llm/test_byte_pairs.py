@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -20,3 +22,13 @@ def test_coding_one_column_at_a_time_and_both_at_once(spark):
         want = tokenizer.encode(r.text or "", add_special_tokens=False).ids
         assert r.ids == r.both.token_ids == want
         assert r.decoded == r.both.decoded == tokenizer.decode(want, skip_special_tokens=False)
+
+
+def test_caches_go_with_the_task():
+    model = Path(queries.tokenizer_file("byte_bpe_50k.json")).read_text()
+    with byte_pairs.of_task(model) as codec:
+        ids = codec.encode("unbelievably longwinded wordings").tolist()
+        assert codec.coded.new and codec.borders
+    assert not codec.coded.new and not codec.borders
+    with byte_pairs.of_task(model) as again:
+        assert again is codec and again.encode("unbelievably longwinded wordings").tolist() == ids
