@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import facts, logs, route_days, streams, words
+from fleetlens.streaming import jobs as st
 
 from tests.fixtures import STOP_LINES, SUMMARY_ROWS, SUMMARY_SCHEMA
 from tests.helpers import same_rows
@@ -60,3 +61,17 @@ def test_streams_of_one_table(spark, many_files, batches, stream, whole):
     want = whole(spark, many_files)
     ok, why = same_rows(got.select(want.columns).collect(), want.collect())
     assert ok, why
+
+
+@pytest.mark.parametrize("stream", [streams.word_count_stream])
+def test_state_partitions_do_not_grow_with_shuffles(spark, many_files, batches, monkeypatch, tmp_path, stream):
+    monkeypatch.setattr(st, "STATE_PARTITIONS", 3)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        stream(spark, many_files)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "7"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    (progress,) = tmp_path.glob("*-progress")
+    assert sorted(p.name for p in (progress / "state" / "0").iterdir() if p.name.isdigit()) == ["0", "1", "2"]
