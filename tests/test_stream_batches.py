@@ -63,7 +63,7 @@ def test_streams_of_one_table(spark, many_files, batches, stream, whole):
     assert ok, why
 
 
-@pytest.mark.parametrize("stream", [streams.word_count_stream, streams.route_day_totals_stream])
+@pytest.mark.parametrize("stream", [streams.word_count_stream, streams.route_day_totals_stream, streams.weight_group_stats_stream])
 def test_state_partitions_do_not_grow_with_shuffles(spark, many_files, batches, monkeypatch, tmp_path, stream):
     monkeypatch.setattr(st, "STATE_PARTITIONS", 3)
     before = spark.conf.get("spark.sql.shuffle.partitions")
